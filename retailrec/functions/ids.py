@@ -27,7 +27,7 @@ def dense_index(values: DataFrame, col: str, idx: str = "idx", n_partitions: int
     tagged = ranged.select(
         col,
         F.shiftright(mid, _LOCAL_BITS).alias("_part"),
-        F.bitwise_and(mid, F.lit((1 << _LOCAL_BITS) - 1)).alias("_pos"),
+        mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_pos"),
     ).checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -27,4 +27,4 @@ def decay(age: Column, rate_per_day: float) -> Column:
 def strict_iso_date(text: Column) -> Column:
     """Date of text written exactly as YYYY-MM-DD that is a real calendar
     date, else null ('2023-02-30', '05-03-2023', 'n/a' and '' give null)."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))

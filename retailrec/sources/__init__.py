@@ -1,6 +1,14 @@
 """Source readers and table sinks."""
 
-from retailrec.sources.sinks import dataset_dir, ensure_checkpoint_dir, out_path, output_root, stage, write_table
+from retailrec.sources.sinks import (
+    dataset_dir,
+    ensure_checkpoint_dir,
+    is_complete,
+    out_path,
+    output_root,
+    stage,
+    write_table,
+)
 from retailrec.sources.tables import (
     EMBEDDINGS,
     HOLDOUT_LINES,
@@ -31,6 +39,7 @@ __all__ = [
     "check_schema",
     "dataset_dir",
     "ensure_checkpoint_dir",
+    "is_complete",
     "out_path",
     "output_root",
     "read_csv_exports",

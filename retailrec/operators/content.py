@@ -54,37 +54,17 @@ def user_tag_profiles(history: DataFrame, products: DataFrame, pairs: DataFrame)
     )
 
 
-def _profile_counts(profiles: DataFrame) -> DataFrame:
+def profile_counts(profiles: DataFrame) -> DataFrame:
     """Integer counts c = weight * n back from a stored profile."""
     return profiles.select(
         "customer_email", "tag", F.round(F.col("weight") * F.col("n_products")).cast("long").alias("c")
     )
 
 
-def positive_similarities(profiles: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(customer, handle, sku, similarity) for every pair sharing at least one tag.
-
-    Only pairs with a common tag are generated (an equi-join on the tag). Tag
-    counts per product and profile norms are joined in as per-key scalars.
-    """
-    counts = _profile_counts(profiles)
-    norms = counts.groupBy("customer_email").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("_unorm"))
-    sizes = pairs.groupBy("handle").agg(F.count(F.lit(1)).alias("_k"))
-    dots = (
-        counts.join(pairs.select("handle", "sku", "tag"), "tag")
-        .groupBy("customer_email", "handle", "sku")
-        .agg(F.sum("c").alias("_s"))
-    )
-    return (
-        dots.join(norms, "customer_email")
-        .join(sizes, "handle")
-        .select(
-            "customer_email",
-            "handle",
-            "sku",
-            (F.col("_s") / F.col("_unorm") / F.sqrt(F.col("_k").cast("double"))).alias("similarity"),
-        )
-    )
+def exact_dot_rows(counts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(customer, handle, sku, c) for every profile tag the product carries:
+    only pairs with a common tag are generated (an equi-join on the tag)."""
+    return counts.join(pairs.select("handle", "sku", "tag"), "tag").select("customer_email", "handle", "sku", "c")
 
 
 def cosine_topk(
@@ -93,52 +73,48 @@ def cosine_topk(
     products: DataFrame,
     pairs: DataFrame,
     n_candidates: int = config.N_CANDIDATES,
-    similarities: DataFrame | None = None,
+    dot_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Per customer, the ``n_candidates`` products most similar to the profile.
 
-    Ranking: similarity descending, then sku, then handle. Pairs with a common
-    tag come first; when a customer has fewer of those than ``n_candidates``,
-    the list is filled with zero-similarity products in (sku, handle) order.
-    Those fillers are always among the first ``n_candidates`` products of the
-    whole catalogue in that order, so only that bounded head is paired with the
-    customer (through an equi-join on the position, not a cross join).
-
-    ``similarities`` may hold precomputed positive pairs (e.g. an approximate
-    candidate set); by default all positive pairs are computed exactly.
+    Ranking: similarity descending, then sku, then handle. Products sharing a
+    tag with the profile come first; when there are fewer of them than
+    ``n_candidates``, zero-similarity products follow in (sku, handle) order.
+    Those are always among the first ``n_candidates`` products of the whole
+    catalogue in that order, so each customer is paired with that bounded head
+    only (an equi-join on the position, not a cross join). The head rows enter
+    the same per-(customer, product) sum as the tag matches with weight 0, so
+    a product in both counts once, and one aggregation and one top-k ranking
+    produce the list.
+
+    ``dot_rows`` may replace the exact tag matches with a candidate subset
+    (see the approximate variant); by default all matches are used.
     """
     prof = profiles.join(users.select("customer_email").distinct(), "customer_email", "left_semi")
-    sims = similarities if similarities is not None else positive_similarities(prof, pairs)
-    order = [F.round("similarity", RANK_DIGITS).desc(), F.col("sku").asc(), F.col("handle").asc()]
-    positive = rank_within(sims, ["customer_email"], order, n_candidates)
+    counts = profile_counts(prof)
+    matches = dot_rows if dot_rows is not None else exact_dot_rows(counts, pairs)
 
-    catalog = products.select("handle", "sku")
     head_order = [F.col("sku").asc(), F.col("handle").asc()]
-    head = catalog.orderBy(*head_order).limit(n_candidates)
+    head = products.select("handle", "sku").orderBy(*head_order).limit(n_candidates)
     head = head.withColumn("_pos", F.row_number().over(Window.orderBy(*head_order)))
     n_head = head.agg(F.count(F.lit(1))).scalar()
-
-    customers = prof.select("customer_email").distinct()
-    m = positive.groupBy("customer_email").agg(F.count(F.lit(1)).alias("_m"))
-    need = customers.join(m, "customer_email", "left").withColumn("_m", F.coalesce(F.col("_m"), F.lit(0)))
-    need = need.where(F.col("_m") < n_candidates)
-    slots = with_positions(need, F.least(F.lit(n_candidates), n_head), "_pos")
+    customers = counts.select("customer_email").distinct()
+    slots = with_positions(customers, F.least(F.lit(n_candidates), n_head), "_pos")
     # `head` has at most n_candidates rows.
-    zero = (
-        slots.join(F.broadcast(head), "_pos")
-        .join(positive.select("customer_email", "handle"), ["customer_email", "handle"], "left_anti")
-    )
-    zero = rank_within(zero, ["customer_email"], [F.col("_pos").asc()], None, "_r")
-    zero = zero.where(F.col("_r") <= F.lit(n_candidates) - F.col("_m")).select(
-        "customer_email",
-        (F.col("_m") + F.col("_r")).cast("int").alias("rank"),
-        "handle",
-        "sku",
-        F.lit(0.0).alias("similarity"),
+    fillers = slots.join(F.broadcast(head), "_pos").select("customer_email", "handle", "sku", F.lit(0).cast("long").alias("c"))
+
+    dots = matches.unionByName(fillers).groupBy("customer_email", "handle", "sku").agg(F.sum("c").alias("_s"))
+    norms = counts.groupBy("customer_email").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("_unorm"))
+    sizes = pairs.groupBy("handle").agg(F.count(F.lit(1)).alias("_k"))
+    sim = F.when(
+        F.col("_s") > 0, F.col("_s") / F.col("_unorm") / F.sqrt(F.col("_k").cast("double"))
+    ).otherwise(F.lit(0.0))
+    scored = dots.join(norms, "customer_email").join(sizes, "handle", "left").select(
+        "customer_email", "handle", "sku", sim.alias("similarity")
     )
-    return positive.select(
-        "customer_email", F.col("rank").cast("int").alias("rank"), "handle", "sku", "similarity"
-    ).unionByName(zero)
+    order = [F.round("similarity", RANK_DIGITS).desc(), F.col("sku").asc(), F.col("handle").asc()]
+    ranked = rank_within(scored, ["customer_email"], order, n_candidates)
+    return ranked.select("customer_email", F.col("rank").cast("int").alias("rank"), "handle", "sku", "similarity")
 
 
 def unbought(candidates: DataFrame, history: DataFrame) -> DataFrame:

@@ -79,42 +79,22 @@ def dense_vector_topk(
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "similarity")
 
 
-def approx_positive_similarities(
-    profiles: DataFrame,
-    pairs: DataFrame,
-    tags_per_customer: int = 8,
-) -> DataFrame:
-    """Approximate candidate pairs for the content recommender, scored exactly.
+def approx_dot_rows(counts: DataFrame, pairs: DataFrame, tags_per_customer: int = 8) -> DataFrame:
+    """Approximate candidate pairs for the content recommender, with exact
+    dot-product terms.
 
     Candidates come only from each customer's ``tags_per_customer`` heaviest
     tags (ties by tag name), which bounds the fan-out of the tag join per
-    customer; every candidate pair is then scored exactly over all of the
-    customer's tags. Pairs sharing only light tags are missed, which costs
-    recall only where similarities are low.
+    customer; each candidate pair then gets its terms over all of the
+    customer's tags, so its similarity is exact. Pairs sharing only light
+    tags are missed, which costs recall only where similarities are low.
     """
-    counts = profiles.select(
-        "customer_email", "tag", F.round(F.col("weight") * F.col("n_products")).cast("long").alias("c")
-    )
     heavy = rank_within(
         counts, ["customer_email"], [F.col("c").desc(), F.col("tag").asc()], tags_per_customer, "_r"
     ).select("customer_email", "tag")
     cand = heavy.join(pairs.select("handle", "sku", "tag"), "tag").select("customer_email", "handle", "sku").distinct()
-    norms = counts.groupBy("customer_email").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("_unorm"))
-    sizes = pairs.groupBy("handle").agg(F.count(F.lit(1)).alias("_k"))
-    dots = (
+    return (
         cand.join(pairs.select("handle", "tag"), "handle")
         .join(counts, ["customer_email", "tag"])
-        .groupBy("customer_email", "handle", "sku")
-        .agg(F.sum("c").alias("_s"))
+        .select("customer_email", "handle", "sku", "c")
     )
-    return (
-        dots.join(norms, "customer_email")
-        .join(sizes, "handle")
-        .select(
-            "customer_email",
-            "handle",
-            "sku",
-            (F.col("_s") / F.col("_unorm") / F.sqrt(F.col("_k").cast("double"))).alias("similarity"),
-        )
-    )
-

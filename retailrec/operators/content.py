@@ -73,7 +73,7 @@ def cosine_topk(
     products: DataFrame,
     pairs: DataFrame,
     n_candidates: int = config.N_CANDIDATES,
-    dot_rows: DataFrame | None = None,
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """Per customer, the ``n_candidates`` products most similar to the profile.
 
@@ -87,12 +87,14 @@ def cosine_topk(
     a product in both counts once, and one aggregation and one top-k ranking
     produce the list.
 
-    ``dot_rows`` may replace the exact tag matches with a candidate subset
-    (see the approximate variant); by default all matches are used.
+    ``candidates`` (customer, handle, sku) may restrict the products scored
+    per customer (see the approximate variant); the candidates and the head
+    rows are then scored exactly over all of the customer's tags, so every
+    reported similarity is the true cosine. By default all tag matches are
+    used.
     """
     prof = profiles.join(users.select("customer_email").distinct(), "customer_email", "left_semi")
     counts = profile_counts(prof)
-    matches = dot_rows if dot_rows is not None else exact_dot_rows(counts, pairs)
 
     head_order = [F.col("sku").asc(), F.col("handle").asc()]
     head = products.select("handle", "sku").orderBy(*head_order).limit(n_candidates)
@@ -101,9 +103,17 @@ def cosine_topk(
     customers = counts.select("customer_email").distinct()
     slots = with_positions(customers, F.least(F.lit(n_candidates), n_head), "_pos")
     # `head` has at most n_candidates rows.
-    fillers = slots.join(F.broadcast(head), "_pos").select("customer_email", "handle", "sku", F.lit(0).cast("long").alias("c"))
-
-    dots = matches.unionByName(fillers).groupBy("customer_email", "handle", "sku").agg(F.sum("c").alias("_s"))
+    fillers = slots.join(F.broadcast(head), "_pos").select("customer_email", "handle", "sku")
+    if candidates is None:
+        matches = exact_dot_rows(counts, pairs)
+        zero = fillers.withColumn("c", F.lit(0).cast("long"))
+    else:
+        scored_pairs = candidates.select("customer_email", "handle", "sku").unionByName(fillers).distinct()
+        matches = scored_pairs.join(pairs.select("handle", "tag"), "handle").join(counts, ["customer_email", "tag"]).select(
+            "customer_email", "handle", "sku", "c"
+        )
+        zero = scored_pairs.withColumn("c", F.lit(0).cast("long"))
+    dots = matches.unionByName(zero).groupBy("customer_email", "handle", "sku").agg(F.sum("c").alias("_s"))
     norms = counts.groupBy("customer_email").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("_unorm"))
     sizes = pairs.groupBy("handle").agg(F.count(F.lit(1)).alias("_k"))
     sim = F.when(

@@ -79,22 +79,14 @@ def dense_vector_topk(
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "similarity")
 
 
-def approx_dot_rows(counts: DataFrame, pairs: DataFrame, tags_per_customer: int = 8) -> DataFrame:
-    """Approximate candidate pairs for the content recommender, with exact
-    dot-product terms.
-
-    Candidates come only from each customer's ``tags_per_customer`` heaviest
-    tags (ties by tag name), which bounds the fan-out of the tag join per
-    customer; each candidate pair then gets its terms over all of the
-    customer's tags, so its similarity is exact. Pairs sharing only light
-    tags are missed, which costs recall only where similarities are low.
+def approx_candidates(counts: DataFrame, pairs: DataFrame, tags_per_customer: int = 8) -> DataFrame:
+    """Approximate candidate (customer, handle, sku) pairs for the content
+    recommender: products carrying one of the customer's ``tags_per_customer``
+    heaviest tags (ties by tag name). This bounds the fan-out of the tag join
+    per customer; products sharing only light tags are missed, which costs
+    recall only where similarities are low. Candidates are then scored exactly.
     """
     heavy = rank_within(
         counts, ["customer_email"], [F.col("c").desc(), F.col("tag").asc()], tags_per_customer, "_r"
     ).select("customer_email", "tag")
-    cand = heavy.join(pairs.select("handle", "sku", "tag"), "tag").select("customer_email", "handle", "sku").distinct()
-    return (
-        cand.join(pairs.select("handle", "tag"), "handle")
-        .join(counts, ["customer_email", "tag"])
-        .select("customer_email", "handle", "sku", "c")
-    )
+    return heavy.join(pairs.select("handle", "sku", "tag"), "tag").select("customer_email", "handle", "sku").distinct()

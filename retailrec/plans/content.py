@@ -93,8 +93,8 @@ def approx_cosine_topk_products(
     ci = ContentInputs.build(spark, data_dir)
     prof = ci.profiles()
     users = prof.join(ci.shared.select("customer_email"), "customer_email", "left_semi")
-    rows = vectors.approx_dot_rows(content.profile_counts(users), ci.pairs, tags_per_customer)
-    return content.cosine_topk(users, ci.shared, ci.products, ci.pairs, n, dot_rows=rows)
+    cands = vectors.approx_candidates(content.profile_counts(users), ci.pairs, tags_per_customer)
+    return content.cosine_topk(users, ci.shared, ci.products, ci.pairs, n, candidates=cands)
 
 
 def content_recommendations(spark: SparkSession, data_dir: str, k: int = config.TOP_K) -> DataFrame:

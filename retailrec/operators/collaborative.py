@@ -186,7 +186,6 @@ def resolve_groups(
     bought_rows = (
         bought.select("customer_email", "variant_sku")
         .join(rows.select("group_id", "variant_sku"), "variant_sku")
-        .join(ranked_groups.select("customer_email", "group_id"), ["customer_email", "group_id"], "left_semi")
         .groupBy("customer_email", "group_id")
         .agg(F.count(F.lit(1)).alias("_b"))
     )

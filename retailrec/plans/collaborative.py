@@ -42,13 +42,15 @@ class CollabInputs:
         train_end: str = config.TRAIN_END,
         threshold: int = config.TAG_THRESHOLD,
     ) -> CollabInputs:
+        ensure_checkpoint_dir(spark)
         inputs = Inputs(spark, data_dir)
-        products = inputs.products()
+        # Catalogue-sized tables used by several steps: computed once, lineage cut.
+        products = inputs.products().checkpoint(eager=True)
         pairs = inputs.pairs("recommender", products)
         train = inputs.train(train_end)
         holdout = inputs.holdout()
         return cls(
-            signatures=tags.item_group_signatures(products, pairs, threshold),
+            signatures=tags.item_group_signatures(products, pairs, threshold).checkpoint(eager=True),
             campaigns=inputs.campaigns(products),
             train=train,
             holdout=holdout,
@@ -63,11 +65,12 @@ class CollabInputs:
         return cf.group_item_popularity(self.train, self.signatures, self.campaigns)
 
     def candidates(self, group: str = "ftag_id", prefix: str = config.CAMPAIGN_PREFIX) -> DataFrame:
-        """(group_id, variant_sku, rank_in_group) candidate rows of a scope."""
+        """(group_id, variant_sku, rank_in_group) candidate rows of a scope,
+        checkpointed: one row per (group, SKU, title), read twice by the resolver."""
         pop = self.popularity()
         if group == "fcat_id":
             pop = cf.campaign_item_popularity(pop, prefix)
-        return pop.select(F.col(group).alias("group_id"), "variant_sku", "rank_in_group")
+        return pop.select(F.col(group).alias("group_id"), "variant_sku", "rank_in_group").checkpoint(eager=True)
 
 
 def customer_group_interactions(spark: SparkSession, data_dir: str, group: str = "ftag_id") -> DataFrame:
@@ -111,7 +114,6 @@ def train_scope(ci: CollabInputs, group: str) -> TrainedScope:
     ensure_checkpoint_dir(ci.train.sparkSession)
     interactions = ci.interactions(group).checkpoint(eager=True)
     users, items = cf.dense_user_item_ids(interactions)
-    users, items = users.checkpoint(eager=True), items.checkpoint(eager=True)
     return TrainedScope(cf.fit_als(interactions, users, items), users, items, interactions)
 
 
@@ -132,7 +134,7 @@ def als_campaign_group_recommendations(spark: SparkSession, data_dir: str, n: in
 
 
 def _sku_recs(ci: CollabInputs, scope: TrainedScope, group: str, n: int, k: int) -> DataFrame:
-    groups = cf.recommend_groups(scope.model, ci.shared, scope.users, scope.items, n)
+    groups = cf.recommend_groups(scope.model, ci.shared, scope.users, scope.items, n).checkpoint(eager=True)
     ranked = groups.select("customer_email", F.col("rank").alias("group_rank"), "group_id")
     return cf.resolve_groups(ranked, ci.candidates(group), ci.history, k)
 

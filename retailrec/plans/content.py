@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from retailrec import config
 from retailrec.operators import content, evaluation, sales, vectors
 from retailrec.plans.inputs import Inputs
-from retailrec.sources import out_path, write_table
+from retailrec.sources import ensure_checkpoint_dir, out_path, write_table
 
 
 @dataclass
@@ -33,14 +33,16 @@ class ContentInputs:
 
     @classmethod
     def build(cls, spark: SparkSession, data_dir: str, train_end: str = config.TRAIN_END) -> ContentInputs:
+        ensure_checkpoint_dir(spark)
         inputs = Inputs(spark, data_dir)
-        products = inputs.products()
+        # Catalogue-sized tables read by most steps: computed once, lineage cut.
+        products = inputs.products().checkpoint(eager=True)
         train = inputs.train(train_end)
         holdout = inputs.holdout()
         return cls(
             products=products,
             campaigns=inputs.campaigns(products),
-            pairs=inputs.pairs("recommender", products),
+            pairs=inputs.pairs("recommender", products).checkpoint(eager=True),
             history=sales.purchase_history(train),
             holdout=holdout,
             shared=sales.shared_customers(train, holdout),

@@ -101,14 +101,14 @@ d AS (
 ),
 dec AS (SELECT *, exp(-0.3 * age_days) AS decay_score FROM d)"""
 
-_COUNTRY_REL = f"""{_DECAY},
+COUNTRY_RELEVANCE_CTE = f"""{_DECAY},
 rel AS (
   SELECT shipping_country, product_title, variant_sku, sum(decay_score) AS relevance FROM dec
   WHERE shipping_country IS NOT NULL AND product_title IS NOT NULL AND variant_sku IS NOT NULL
   GROUP BY ALL
 )"""
 
-_TOP_COUNTRY = f"""{_COUNTRY_REL},
+TOP_COUNTRY_CTE = f"""{COUNTRY_RELEVANCE_CTE},
 top AS (
   SELECT * FROM (
     SELECT shipping_country, row_number() OVER (PARTITION BY shipping_country
@@ -208,12 +208,12 @@ WITH {_WINDOW} SELECT * FROM w""",
 WITH {_DECAY}
 SELECT order_name, hour, customer_email, shipping_country, variant_sku, product_title, age_days, decay_score FROM dec""",
     "country_relevance": f"""
-WITH {_COUNTRY_REL} SELECT * FROM rel""",
+WITH {COUNTRY_RELEVANCE_CTE} SELECT * FROM rel""",
     "global_relevance": f"""
 WITH {_DECAY}
 SELECT variant_sku, sum(decay_score) AS relevance FROM dec WHERE variant_sku IS NOT NULL GROUP BY variant_sku""",
     "top_skus_by_country": f"""
-WITH {_TOP_COUNTRY} SELECT shipping_country, rank, variant_sku, product_title, relevance FROM top""",
+WITH {TOP_COUNTRY_CTE} SELECT shipping_country, rank, variant_sku, product_title, relevance FROM top""",
     "top_skus_global": f"""
 WITH {_DECAY},
 g AS (SELECT variant_sku, sum(decay_score) AS relevance FROM dec WHERE variant_sku IS NOT NULL GROUP BY variant_sku),
@@ -222,7 +222,7 @@ t AS (SELECT row_number() OVER (ORDER BY round(relevance, 9) DESC, variant_sku)
 c AS (SELECT DISTINCT shipping_country FROM w WHERE shipping_country IS NOT NULL)
 SELECT c.shipping_country, t.rank, t.variant_sku, t.relevance FROM c CROSS JOIN t""",
     "campaign_top_skus_by_country": f"""
-WITH {_COUNTRY_REL},
+WITH {COUNTRY_RELEVANCE_CTE},
 {PRODUCTS_CTE},
 {CAMPAIGN_CTE},
 j AS (SELECT r.*, c.handle, c.campaign FROM rel r JOIN campaigns c ON r.variant_sku = c.sku
@@ -244,7 +244,7 @@ WITH {_ACTUAL}
 SELECT customer_email, shipping_country, list(variant_sku ORDER BY variant_sku) AS skus, count(*) AS n_lines
 FROM actual GROUP BY customer_email, shipping_country""",
     "popularity_eval_by_country": f"""
-WITH {_TOP_COUNTRY},
+WITH {TOP_COUNTRY_CTE},
 {_ACTUAL},
 keys AS (SELECT customer_email, shipping_country, count(*) AS n_lines FROM actual GROUP BY ALL),
 hits AS (SELECT a.customer_email, a.shipping_country, count(*) AS hits FROM
@@ -342,3 +342,235 @@ SELECT query_id, rank, vec_id, similarity FROM (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY similarity DESC, vec_id) AS rank FROM s)
 WHERE rank <= 10""",
 }
+
+_SHARED = """shared AS (
+  SELECT customer_email FROM (SELECT DISTINCT customer_email FROM train WHERE customer_email IS NOT NULL)
+  JOIN (SELECT DISTINCT customer_email FROM holdout_lines WHERE customer_email IS NOT NULL) USING (customer_email)
+)"""
+
+# Exact cosine over every (shared customer with a profile, consolidated product) pair.
+_CANDS = f"""{PRODUCTS_CTE},
+{CAMPAIGN_CTE},
+{PAIRS_CTE},
+{_PROFILES},
+{_SHARED},
+uw AS (SELECT customer_email, tag, c / n AS w FROM prof WHERE customer_email IN (SELECT customer_email FROM shared)),
+unorm AS (SELECT customer_email, sqrt(sum(w * w)) AS nu FROM uw GROUP BY customer_email),
+pk AS (SELECT handle, count(*) AS k FROM pairs GROUP BY handle),
+dot AS (SELECT uw.customer_email, p.handle, sum(uw.w) AS d FROM uw JOIN pairs p USING (tag) GROUP BY ALL),
+sims AS (
+  SELECT u.customer_email, pr.handle, pr.sku,
+    CASE WHEN coalesce(dot.d, 0) = 0 OR pk.k IS NULL THEN 0.0 ELSE dot.d / (u.nu * sqrt(pk.k)) END AS similarity
+  FROM unorm u CROSS JOIN products pr
+  LEFT JOIN dot ON dot.customer_email = u.customer_email AND dot.handle = pr.handle
+  LEFT JOIN pk ON pk.handle = pr.handle
+),
+cands AS (
+  SELECT customer_email, rank, handle, sku, similarity FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_email ORDER BY round(similarity, 12) DESC, sku, handle) AS rank
+    FROM sims)
+  WHERE rank <= 500
+),
+unbought AS (
+  SELECT c.* FROM cands c
+  WHERE NOT EXISTS (SELECT 1 FROM hist h WHERE h.customer_email = c.customer_email AND h.variant_sku = c.sku)
+),
+recs AS (
+  SELECT customer_email, new_rank AS rank, handle, sku, title, similarity FROM (
+    SELECT u.customer_email, row_number() OVER (PARTITION BY u.customer_email ORDER BY u.rank) AS new_rank,
+      u.handle, u.sku, p.title, u.similarity
+    FROM unbought u JOIN products p USING (handle))
+  WHERE new_rank <= 9
+),
+camp_recs AS (
+  SELECT customer_email, new_rank AS rank, handle, sku, campaign, similarity FROM (
+    SELECT u.customer_email, row_number() OVER (PARTITION BY u.customer_email ORDER BY u.rank) AS new_rank,
+      u.handle, u.sku, c.campaign, u.similarity
+    FROM unbought u JOIN campaigns c USING (handle)
+    WHERE starts_with(c.campaign, '2411'))
+  WHERE new_rank <= 9
+),
+known AS (
+  SELECT h.customer_email, h.variant_sku FROM holdout_lines h
+  JOIN (SELECT DISTINCT customer_email FROM hist) k USING (customer_email)
+  JOIN products p ON h.variant_sku = p.sku
+),
+cusers AS (SELECT customer_email, count(*) AS n_actual FROM known GROUP BY customer_email),
+ceval AS (
+  SELECT s.scope, u.customer_email, u.n_actual,
+    coalesce(h.hits, 0)::INTEGER AS hits,
+    CASE WHEN coalesce(z.n, 0) = 0 THEN 0.0 ELSE coalesce(h.hits, 0) / least(9, z.n) END AS precision_at_k,
+    coalesce(h.hits, 0) / u.n_actual AS recall_at_k,
+    coalesce(z.n, 0) = 0 AS is_empty
+  FROM cusers u CROSS JOIN (VALUES ('all'), ('campaign_2411')) s(scope)
+  LEFT JOIN (
+    SELECT 'all' AS scope, customer_email, count(*) AS n FROM recs GROUP BY ALL
+    UNION ALL SELECT 'campaign_2411', customer_email, count(*) FROM camp_recs GROUP BY ALL
+  ) z ON z.scope = s.scope AND z.customer_email = u.customer_email
+  LEFT JOIN (
+    SELECT l.scope, l.customer_email, count(*) AS hits FROM
+      (SELECT DISTINCT 'all' AS scope, customer_email, sku FROM recs
+       UNION ALL SELECT DISTINCT 'campaign_2411', customer_email, sku FROM camp_recs) l
+      JOIN (SELECT DISTINCT customer_email, variant_sku FROM known) a
+        ON a.customer_email = l.customer_email AND a.variant_sku = l.sku
+    GROUP BY ALL
+  ) h ON h.scope = s.scope AND h.customer_email = u.customer_email
+)"""
+
+_CGI = f"""{_SIGNATURES},
+{CAMPAIGN_CTE},
+{_TRAIN},
+cgi AS (
+  SELECT t.customer_email, s.ftag_id AS group_id, count(*) AS n_interactions
+  FROM train t JOIN sig s ON t.variant_sku = s.sku WHERE t.customer_email IS NOT NULL GROUP BY ALL
+),
+gip AS (
+  SELECT *, row_number() OVER (PARTITION BY ftag_id
+      ORDER BY quantity DESC, variant_sku, product_title, fcat_id, campaign NULLS FIRST) AS rank_in_group
+  FROM (
+    SELECT s.ftag_id, s.fcat_id, t.variant_sku, t.product_title, c.campaign, sum(t.ordered_item_quantity) AS quantity
+    FROM train t JOIN sig s ON t.variant_sku = s.sku JOIN campaigns c ON c.handle = s.handle
+    WHERE t.variant_sku IS NOT NULL AND t.product_title IS NOT NULL GROUP BY ALL)
+)"""
+
+_POP_LISTS = f"""{TOP_COUNTRY_CTE},
+{PRODUCTS_CTE},
+{CAMPAIGN_CTE},
+{_ACTUAL},
+g AS (SELECT variant_sku, sum(decay_score) AS relevance FROM dec WHERE variant_sku IS NOT NULL GROUP BY variant_sku),
+gtop AS (SELECT row_number() OVER (ORDER BY round(relevance, 9) DESC, variant_sku) AS rank, variant_sku FROM g
+         QUALIFY rank <= 9),
+general AS (SELECT c.shipping_country, t.rank, t.variant_sku
+            FROM (SELECT DISTINCT shipping_country FROM w WHERE shipping_country IS NOT NULL) c CROSS JOIN gtop t),
+camp AS (
+  SELECT shipping_country, rank, variant_sku FROM (
+    SELECT r.*, c.handle, row_number() OVER (PARTITION BY r.shipping_country
+        ORDER BY round(r.relevance, 9) DESC, r.product_title, r.variant_sku, c.handle) AS rank
+    FROM rel r JOIN campaigns c ON r.variant_sku = c.sku WHERE starts_with(c.campaign, '2411'))
+  WHERE rank <= 9
+),
+lists AS (
+  SELECT 'general' AS scope, shipping_country, rank, variant_sku FROM general
+  UNION ALL SELECT 'country', shipping_country, rank, variant_sku FROM top
+  UNION ALL SELECT 'campaign', shipping_country, rank, variant_sku FROM camp
+),
+keys AS (SELECT customer_email, shipping_country, count(*) AS n_lines FROM actual GROUP BY ALL),
+peval AS (
+  SELECT s.scope, k.customer_email, k.shipping_country,
+    CASE WHEN coalesce(z.n, 0) = 0 THEN 0.0 ELSE coalesce(h.hits, 0) / least(9, z.n) END AS precision_at_k,
+    coalesce(h.hits, 0) / k.n_lines AS recall_at_k
+  FROM keys k CROSS JOIN (VALUES ('general'), ('country'), ('campaign')) s(scope)
+  LEFT JOIN (SELECT scope, shipping_country, count(*) AS n FROM lists GROUP BY ALL) z
+    ON z.scope = s.scope AND z.shipping_country = k.shipping_country
+  LEFT JOIN (
+    SELECT l.scope, a.customer_email, a.shipping_country, count(*) AS hits
+    FROM (SELECT DISTINCT scope, shipping_country, variant_sku FROM lists) l
+    JOIN (SELECT DISTINCT * FROM actual) a USING (shipping_country, variant_sku) GROUP BY ALL
+  ) h ON h.scope = s.scope AND h.customer_email = k.customer_email AND h.shipping_country = k.shipping_country
+)"""
+
+_CLEAN_COLUMNS = (
+    "order_name, hour, customer_email, shipping_country, variant_sku, product_title, ordered_item_quantity, ingested_at"
+)
+CLEAN_SALES_SQL = f"""SELECT {_CLEAN_COLUMNS}, CAST(hour AS DATE) AS sale_date FROM web_order_lines
+WHERE fulfillment_status = 'fulfilled' AND cancelled = 'No'"""
+
+_POS_TYPES = [
+    ("sales_header_pos_id", "string"),
+    ("line_no", "int"),
+    ("date", "string"),
+    ("entity", "string"),
+    ("return_code", "string"),
+    ("flag_canceled", "int"),
+    ("variant_sku", "bigint"),
+    ("quantity", "double"),
+    ("amount", "double"),
+    ("source_year", "string"),
+    ("till_id", "string"),
+]
+
+_SUB_COLUMNS = [
+    "customer_id",
+    "email",
+    "country",
+    "state_region",
+    "locale_language",
+    "created_at",
+    "accepts_email_marketing",
+]
+
+REFERENCE_SQL.update(
+    {
+        "cosine_topk_products": f"""
+WITH {_CANDS} SELECT customer_email, rank, handle, sku, similarity FROM cands""",
+        "content_recommendations": f"""
+WITH {_CANDS} SELECT customer_email, rank, handle, sku, title, similarity FROM recs""",
+        "content_campaign_recommendations": f"""
+WITH {_CANDS} SELECT customer_email, rank, handle, sku, campaign, similarity FROM camp_recs""",
+        "content_eval": f"""
+WITH {_CANDS}
+SELECT scope, customer_email, n_actual, hits, precision_at_k, recall_at_k, is_empty FROM ceval""",
+        "content_recommender": f"""
+WITH {_CANDS}
+SELECT scope, count(*) AS n_users, avg(precision_at_k) AS precision_at_k, avg(recall_at_k) AS recall_at_k,
+  count(*) FILTER (WHERE is_empty) AS n_empty
+FROM ceval GROUP BY scope""",
+        "users_without_campaign_recs": f"""
+WITH {_CANDS}
+SELECT count(*) AS n_users, count(*) FILTER (WHERE is_empty) AS n_empty FROM ceval WHERE scope = 'campaign_2411'""",
+        "popularity_recommender": f"""
+WITH {_POP_LISTS}
+SELECT scope, count(*) AS n_pairs, avg(precision_at_k) AS precision_at_k, avg(recall_at_k) AS recall_at_k
+FROM peval GROUP BY scope""",
+        "dense_user_item_ids": f"""
+WITH {_CGI}
+SELECT 'user' AS kind, customer_email AS value, (row_number() OVER (ORDER BY customer_email) - 1)::INTEGER AS idx
+FROM (SELECT DISTINCT customer_email FROM cgi)
+UNION ALL
+SELECT 'item', group_id, (row_number() OVER (ORDER BY group_id) - 1)::INTEGER FROM (SELECT DISTINCT group_id FROM cgi)""",
+        "resolve_groups_to_skus": f"""
+WITH {_CGI},
+{_SHARED},
+hist AS (SELECT DISTINCT customer_email, variant_sku FROM train
+         WHERE customer_email IS NOT NULL AND variant_sku IS NOT NULL),
+gorder AS (SELECT group_id, row_number() OVER (ORDER BY sum(n_interactions) DESC, group_id) AS grank
+           FROM cgi GROUP BY group_id),
+picks AS (
+  SELECT s.customer_email, g.group_id, g.grank, arg_min(p.variant_sku, p.rank_in_group) AS variant_sku
+  FROM shared s CROSS JOIN gorder g JOIN gip p ON p.ftag_id = g.group_id
+  WHERE NOT EXISTS (SELECT 1 FROM hist h WHERE h.customer_email = s.customer_email AND h.variant_sku = p.variant_sku)
+  GROUP BY ALL
+)
+SELECT customer_email, rank, variant_sku, group_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_email ORDER BY grank) AS rank FROM picks)
+WHERE rank <= 9""",
+        "tag_frequency_histogram": f"""
+WITH {PRODUCTS_CTE},
+{PAIRS_CTE},
+v AS (SELECT count(DISTINCT handle) AS v FROM pairs GROUP BY tag HAVING count(DISTINCT handle) < 2000),
+b AS (SELECT min(v) AS lo, max(v) AS hi FROM v),
+binned AS (
+  SELECT CASE WHEN b.hi = b.lo THEN 1 ELSE least(floor((v.v - b.lo) * 100 / (b.hi - b.lo)) + 1, 100) END AS bin,
+    count(*) AS n
+  FROM v CROSS JOIN b GROUP BY ALL
+)
+SELECT r.bin::INTEGER AS bin, b.lo + (r.bin - 1) * (b.hi - b.lo) / 100.0 AS bin_low,
+  b.lo + r.bin * (b.hi - b.lo) / 100.0 AS bin_high, coalesce(n, 0) AS n_tags
+FROM range(1, 101) r(bin) CROSS JOIN b LEFT JOIN binned USING (bin)""",
+        "column_null_counts": "\nUNION ALL\n".join(
+            f"SELECT 'newsletter_subscribers' AS table_name, '{c}' AS column_name, {i + 1} AS position, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM newsletter_subscribers"
+            for i, c in enumerate(_SUB_COLUMNS)
+        ),
+        "store_transactions_quality": "\nUNION ALL\n".join(
+            f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS n_null, count(DISTINCT {c}) AS n_distinct FROM pos_transactions"
+            for i, (c, t) in enumerate(_POS_TYPES)
+        ),
+        "sales_report_ingest": CLEAN_SALES_SQL,
+        "sales_export_to_csv": f"""
+SELECT order_name, hour, NULLIF(customer_email, '') AS customer_email, NULLIF(shipping_country, '') AS shipping_country,
+  variant_sku, NULLIF(product_title, '') AS product_title, ordered_item_quantity, ingested_at, sale_date
+FROM ({CLEAN_SALES_SQL})""",
+    }
+)

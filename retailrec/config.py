@@ -35,6 +35,8 @@ ALS_REG = 0.1
 ALS_ALPHA = 1.0
 ALS_SEED = 42
 N_GROUPS = 20
+# Ratings per ALS block (users and items alike).
+ALS_RATINGS_PER_BLOCK = 200_000
 
 # Relative standard deviation for the approximate distinct counts.
 APPROX_RSD = 0.01

@@ -83,3 +83,10 @@ def test_profile_weights_are_shares(spark, sf001):
     prof = ci.profiles()
     bad = prof.where((F.col("weight") <= 0) | (F.col("weight") > 1) | (F.col("n_products") < 1)).count()
     assert bad == 0
+
+
+def test_als_blocks_follow_ratings():
+    assert cf.als_blocks(0, 8) == 1
+    assert cf.als_blocks(133_315, 8, per_block=200_000) == 1
+    assert cf.als_blocks(200_001, 8, per_block=200_000) == 2
+    assert cf.als_blocks(10**11, 4000, per_block=200_000) == 4000

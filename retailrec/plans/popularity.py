@@ -147,3 +147,11 @@ def popularity_recommender(
         )
     metrics = rows[0].unionByName(rows[1]).unionByName(rows[2])
     return write_table(metrics, f"{base}/metrics")
+
+
+def sales_by_country_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly lines, orders, customers and units per shipping country over the
+    whole sales report: the series a seasonal popularity baseline starts from."""
+    return sales.weekly_country_sales(Inputs(spark, data_dir).sales()).select(
+        "shipping_country", "week_start", "n_lines", "n_orders", "n_customers", "units"
+    )

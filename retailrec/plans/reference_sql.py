@@ -574,3 +574,10 @@ SELECT order_name, hour, NULLIF(customer_email, '') AS customer_email, NULLIF(sh
 FROM ({CLEAN_SALES_SQL})""",
     }
 )
+
+REFERENCE_SQL["sales_by_country_week"] = """
+SELECT shipping_country, CAST(date_trunc('week', hour) AS DATE) AS week_start, count(*) AS n_lines,
+  count(DISTINCT order_name) AS n_orders, count(DISTINCT customer_email) AS n_customers,
+  sum(ordered_item_quantity) AS units
+FROM web_order_lines WHERE fulfillment_status = 'fulfilled' AND cancelled = 'No'
+GROUP BY ALL"""

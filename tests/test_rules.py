@@ -194,3 +194,31 @@ def test_schema_check_rejects_changed_types(spark):
     df = spark.createDataFrame([(1,)], T.StructType([T.StructField("row_seq", T.IntegerType())]))
     with pytest.raises(SchemaMismatch):
         check_schema(df, PRODUCT_EXPORT, "product_export")
+
+
+def test_weekly_country_sales(spark):
+    sun = dt.datetime(2025, 6, 1, 23, 0)  # a Sunday: still the week of Monday 2025-05-26
+    mon = dt.datetime(2025, 6, 2, 0, 0)
+    rows = [
+        ("o1", sun, "a@x", "NL", 1, "t", 2.0, "fulfilled", "No"),
+        ("o1", sun, "a@x", "NL", 2, "t", 1.0, "fulfilled", "No"),
+        ("o1", sun, "a@x", "NL", 2, "t", 1.0, "fulfilled", "No"),  # repeated line counts again
+        ("o2", mon, None, "NL", 1, "t", 5.0, "fulfilled", "No"),
+        ("o3", mon, "b@x", None, 1, "t", 1.0, "fulfilled", "No"),
+        ("o4", mon, "b@x", "NL", 1, "t", 9.0, "fulfilled", "Yes"),
+        ("o5", mon, "b@x", "NL", 1, "t", 9.0, "Fulfilled", "No"),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "order_name string, hour timestamp_ntz, customer_email string, shipping_country string, variant_sku long, "
+        "product_title string, ordered_item_quantity double, fulfillment_status string, cancelled string",
+    )
+    got = {
+        (r["shipping_country"], r["week_start"]): (r["n_lines"], r["n_orders"], r["n_customers"], r["units"])
+        for r in sales.weekly_country_sales(df).collect()
+    }
+    assert got == {
+        ("NL", dt.date(2025, 5, 26)): (3, 1, 1, 4.0),
+        ("NL", dt.date(2025, 6, 2)): (1, 1, 0, 5.0),
+        (None, dt.date(2025, 6, 2)): (1, 1, 1, 1.0),
+    }

@@ -41,11 +41,7 @@ def user_tag_profiles(history: DataFrame, products: DataFrame, pairs: DataFrame)
     distinct purchased products that carry the tag."""
     owned = customer_products(history, products)
     n = owned.groupBy("customer_email").agg(F.count(F.lit(1)).alias("n_products"))
-    with_tag = (
-        owned.join(pairs.select("handle", "tag"), "handle")
-        .groupBy("customer_email", "tag")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
+    with_tag = _tag_counts(owned, pairs).withColumnRenamed("c", "_c")
     return with_tag.join(n, "customer_email").select(
         "customer_email",
         "tag",
@@ -54,6 +50,59 @@ def user_tag_profiles(history: DataFrame, products: DataFrame, pairs: DataFrame)
     )
 
 
+def _tag_counts(owned: DataFrame, pairs: DataFrame) -> DataFrame:
+    return (
+        owned.join(pairs.select("handle", "tag"), "handle")
+        .groupBy("customer_email", "tag")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+
+
+def tag_counts(history: DataFrame, products: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(customer, tag, c): how many of the customer's distinct purchased
+    catalogue products carry the tag."""
+    return _tag_counts(customer_products(history, products), pairs)
+
+
+def tag_profile_drift(train_counts: DataFrame, holdout_counts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer of ``customers``: tags of the training profile, of the
+    hold-out profile, tags in common, and the cosine of the two tag-count
+    vectors (0.0 when they share no tag or either is empty).
+
+    Both profiles are (customer, tag, c); the cosine of counts equals the
+    cosine of the share weights, since each side is scaled by one number. The
+    profiles meet in one full outer join on (customer, tag), and one
+    aggregation per customer gives the dot product and both norms."""
+    keys = customers.select("customer_email").distinct()
+    left = train_counts.join(keys, "customer_email", "left_semi").select(
+        "customer_email", "tag", F.col("c").alias("_t")
+    )
+    right = holdout_counts.join(keys, "customer_email", "left_semi").select(
+        "customer_email", "tag", F.col("c").alias("_h")
+    )
+    t, h = F.coalesce(F.col("_t"), F.lit(0)), F.coalesce(F.col("_h"), F.lit(0))
+    agg = (
+        left.join(right, ["customer_email", "tag"], "full")
+        .groupBy("customer_email")
+        .agg(
+            F.count("_t").alias("_nt"),
+            F.count("_h").alias("_nh"),
+            F.count(F.col("_t") * F.col("_h")).alias("_nc"),
+            F.sum(t * h).alias("_dot"),
+            F.sqrt(F.sum(t * t)).alias("_normt"),
+            F.sqrt(F.sum(h * h)).alias("_normh"),
+        )
+    )
+    cosine = F.when(F.coalesce(F.col("_dot"), F.lit(0)) > 0, F.col("_dot") / (F.col("_normt") * F.col("_normh")))
+    return keys.join(agg, "customer_email", "left").select(
+        "customer_email",
+        F.coalesce(F.col("_nt"), F.lit(0)).cast("long").alias("n_train_tags"),
+        F.coalesce(F.col("_nh"), F.lit(0)).cast("long").alias("n_holdout_tags"),
+        F.coalesce(F.col("_nc"), F.lit(0)).cast("long").alias("n_common_tags"),
+        F.coalesce(cosine, F.lit(0.0)).alias("tag_cosine"),
+    )
+
+
 def profile_counts(profiles: DataFrame) -> DataFrame:
     """Integer counts c = weight * n back from a stored profile."""
     return profiles.select(

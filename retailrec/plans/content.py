@@ -183,3 +183,17 @@ def content_recommender(
     )
     metrics = summarize_content(score_content(ci.known_lines(), recs, camp, k))
     return write_table(metrics.select("scope", "n_users", "precision_at_k", "recall_at_k", "n_empty"), f"{base}/metrics")
+
+
+def customer_tag_drift(spark: SparkSession, data_dir: str, train_end: str = config.TRAIN_END) -> DataFrame:
+    """How far each shared customer's hold-out purchases are from their
+    training tag profile: tag counts on both sides and the cosine between the
+    two profiles. Customers whose hold-out week shares no tag with their
+    history are the ones a content-based list cannot reach."""
+    ci = ContentInputs.build(spark, data_dir, train_end)
+    holdout_history = sales.purchase_history(ci.holdout)
+    return content.tag_profile_drift(
+        content.tag_counts(ci.history, ci.products, ci.pairs),
+        content.tag_counts(holdout_history, ci.products, ci.pairs),
+        ci.shared,
+    )

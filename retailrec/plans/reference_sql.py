@@ -581,3 +581,29 @@ SELECT shipping_country, CAST(date_trunc('week', hour) AS DATE) AS week_start, c
   sum(ordered_item_quantity) AS units
 FROM web_order_lines WHERE fulfillment_status = 'fulfilled' AND cancelled = 'No'
 GROUP BY ALL"""
+
+# Cosine between each shared customer's training and hold-out tag counts.
+REFERENCE_SQL["customer_tag_drift"] = f"""
+WITH {PRODUCTS_CTE},
+{PAIRS_CTE},
+{_PROFILES},
+{_SHARED},
+hhist AS (SELECT DISTINCT customer_email, variant_sku FROM holdout_lines
+          WHERE customer_email IS NOT NULL AND variant_sku IS NOT NULL),
+howned AS (SELECT DISTINCT h.customer_email, p.handle FROM hhist h JOIN products p ON h.variant_sku = p.sku),
+hprof AS (SELECT o.customer_email, pr.tag, count(*) AS c FROM howned o JOIN pairs pr USING (handle) GROUP BY ALL),
+t AS (SELECT customer_email, tag, c FROM prof WHERE customer_email IN (SELECT customer_email FROM shared)),
+h AS (SELECT customer_email, tag, c FROM hprof WHERE customer_email IN (SELECT customer_email FROM shared)),
+j AS (
+  SELECT coalesce(t.customer_email, h.customer_email) AS customer_email, t.c AS tc, h.c AS hc
+  FROM t FULL JOIN h ON t.customer_email = h.customer_email AND t.tag = h.tag
+),
+agg AS (
+  SELECT customer_email, count(tc) AS nt, count(hc) AS nh, count(tc * hc) AS nc,
+    sum(coalesce(tc, 0) * coalesce(hc, 0)) AS d,
+    sqrt(sum(coalesce(tc, 0) * coalesce(tc, 0))) AS normt, sqrt(sum(coalesce(hc, 0) * coalesce(hc, 0))) AS normh
+  FROM j GROUP BY customer_email
+)
+SELECT s.customer_email, coalesce(nt, 0) AS n_train_tags, coalesce(nh, 0) AS n_holdout_tags,
+  coalesce(nc, 0) AS n_common_tags, CASE WHEN coalesce(d, 0) > 0 THEN d / (normt * normh) ELSE 0.0 END AS tag_cosine
+FROM shared s LEFT JOIN agg USING (customer_email)"""

@@ -222,3 +222,18 @@ def test_weekly_country_sales(spark):
         ("NL", dt.date(2025, 6, 2)): (1, 1, 0, 5.0),
         (None, dt.date(2025, 6, 2)): (1, 1, 1, 1.0),
     }
+
+
+def test_tag_profile_drift(spark):
+    from retailrec.operators import content
+
+    schema = "customer_email string, tag string, c long"
+    train = spark.createDataFrame([("u", "a", 2), ("u", "b", 1), ("v", "a", 1), ("w", "a", 1)], schema)
+    holdout = spark.createDataFrame([("u", "a", 1), ("u", "c", 1), ("v", "z", 3), ("x", "a", 1)], schema)
+    customers = spark.createDataFrame([("u",), ("v",), ("w",), ("y",), ("u",)], "customer_email string")
+    got = {r["customer_email"]: tuple(r)[1:] for r in content.tag_profile_drift(train, holdout, customers).collect()}
+    assert set(got) == {"u", "v", "w", "y"}
+    assert got["u"][:3] == (2, 2, 1) and math.isclose(got["u"][3], 2 / (math.sqrt(5) * math.sqrt(2)))
+    assert got["v"] == (1, 1, 0, 0.0)
+    assert got["w"] == (1, 0, 0, 0.0)
+    assert got["y"] == (0, 0, 0, 0.0)

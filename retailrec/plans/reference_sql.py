@@ -607,3 +607,24 @@ agg AS (
 SELECT s.customer_email, coalesce(nt, 0) AS n_train_tags, coalesce(nh, 0) AS n_holdout_tags,
   coalesce(nc, 0) AS n_common_tags, CASE WHEN coalesce(d, 0) > 0 THEN d / (normt * normh) ELSE 0.0 END AS tag_cosine
 FROM shared s LEFT JOIN agg USING (customer_email)"""
+
+# One customer's lists side by side (the smallest shared email by default).
+REFERENCE_SQL["customer_recommendation_report"] = f"""
+WITH {_CANDS},
+{TOP_COUNTRY_CTE},
+who AS (SELECT min(customer_email) AS e FROM shared),
+countries AS (
+  SELECT DISTINCT customer_email, shipping_country FROM holdout_lines
+  WHERE customer_email = (SELECT e FROM who) AND shipping_country IS NOT NULL AND variant_sku IS NOT NULL
+),
+titles AS (SELECT sku, arg_min_null(title, handle) AS title FROM products GROUP BY sku),
+picked AS (
+  SELECT c.customer_email, 'country' AS source, c.shipping_country, t.rank, t.variant_sku AS sku
+  FROM countries c JOIN top t USING (shipping_country)
+  UNION ALL
+  SELECT customer_email, 'content', NULL, rank, sku FROM recs WHERE customer_email = (SELECT e FROM who)
+  UNION ALL
+  SELECT customer_email, 'content_campaign', NULL, rank, sku FROM camp_recs WHERE customer_email = (SELECT e FROM who)
+)
+SELECT p.customer_email, p.source, p.shipping_country, p.rank::INTEGER AS rank, p.sku, ti.title
+FROM picked p LEFT JOIN titles ti USING (sku)"""

@@ -90,3 +90,30 @@ def test_als_blocks_follow_ratings():
     assert cf.als_blocks(133_315, 8, per_block=200_000) == 1
     assert cf.als_blocks(200_001, 8, per_block=200_000) == 2
     assert cf.als_blocks(10**11, 4000, per_block=200_000) == 4000
+
+
+def test_collaborative_eval_fixed_parts(spark, sf001):
+    from compare import duckdb_for
+
+    from retailrec.plans import collaborative
+
+    exact = dict(
+        duckdb_for(sf001)
+        .execute(
+            "WITH t AS (SELECT DISTINCT customer_email FROM web_order_lines WHERE fulfillment_status = 'fulfilled' "
+            "AND cancelled = 'No' AND hour < TIMESTAMP '2025-06-01 00:00:00' AND customer_email IS NOT NULL) "
+            "SELECT h.customer_email, count(*) FROM holdout_lines h JOIN t USING (customer_email) "
+            "WHERE h.variant_sku IS NOT NULL GROUP BY ALL"
+        )
+        .fetchall()
+    )
+    rows = collaborative.collaborative_eval(spark, sf001).collect()
+    keys = {(r["scope"], r["customer_email"]) for r in rows}
+    assert len(keys) == len(rows)
+    assert keys == {(s, e) for s in ("all", "campaign_2411") for e in exact}
+    for r in rows:
+        assert r["n_actual"] == exact[r["customer_email"]]
+        assert 0 <= r["hits"] <= 9
+        assert 0.0 <= r["precision_at_k"] <= 1.0 and 0.0 <= r["recall_at_k"] <= 1.0
+        assert math.isclose(r["recall_at_k"], r["hits"] / r["n_actual"])
+        assert r["hits"] == 0 or r["precision_at_k"] >= r["hits"] / 9

@@ -23,6 +23,28 @@ def country_relevance(decayed: DataFrame) -> DataFrame:
     )
 
 
+def relevance_sums(decayed: DataFrame) -> DataFrame:
+    """Sum of decay weights per (country, title, SKU) with null keys kept: the
+    one aggregation of the lines that both the per-country and the global
+    relevance can be read from (its size is bounded by countries x catalogue,
+    not by the number of lines)."""
+    return decayed.groupBy("shipping_country", "product_title", "variant_sku").agg(
+        F.sum("decay_score").alias("relevance")
+    )
+
+
+def country_relevance_from_sums(sums: DataFrame) -> DataFrame:
+    """:func:`country_relevance` read from :func:`relevance_sums`."""
+    return sums.where(
+        F.col("shipping_country").isNotNull() & F.col("product_title").isNotNull() & F.col("variant_sku").isNotNull()
+    )
+
+
+def global_relevance_from_sums(sums: DataFrame) -> DataFrame:
+    """:func:`global_relevance` read from :func:`relevance_sums`."""
+    return sums.where(F.col("variant_sku").isNotNull()).groupBy("variant_sku").agg(F.sum("relevance").alias("relevance"))
+
+
 def global_relevance(decayed: DataFrame) -> DataFrame:
     """Sum of decay weights per SKU over all countries (null SKU dropped)."""
     return (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from retailrec import config
 from retailrec.operators import evaluation, popularity, sales
 from retailrec.plans.inputs import Inputs
-from retailrec.sources import out_path, write_table
+from retailrec.sources import ensure_checkpoint_dir, out_path, write_table
 
 
 def train_sales_window(
@@ -105,12 +105,17 @@ def popularity_lists(
     k: int = config.TOP_K,
     prefix: str = config.CAMPAIGN_PREFIX,
 ) -> dict[str, DataFrame]:
-    """The three popularity lists keyed by scope: 'general', 'country', 'campaign'."""
-    window = inputs.window(start, end)
-    decayed = sales.decay_scores(window, rate_per_day)
-    by_country = popularity.country_relevance(decayed)
+    """The three popularity lists keyed by scope: 'general', 'country', 'campaign'.
+
+    The window's lines are read and aggregated once: the decay sums per
+    (country, title, SKU) are checkpointed and every list is built from them.
+    """
+    ensure_checkpoint_dir(inputs.spark)
+    decayed = sales.decay_scores(inputs.window(start, end), rate_per_day)
+    sums = popularity.relevance_sums(decayed).checkpoint(eager=True)
+    by_country = popularity.country_relevance_from_sums(sums)
     return {
-        "general": popularity.top_skus_global(popularity.global_relevance(decayed), window, k),
+        "general": popularity.top_skus_global(popularity.global_relevance_from_sums(sums), sums, k),
         "country": popularity.top_skus_by_country(by_country, k),
         "campaign": popularity.campaign_top_skus_by_country(by_country, inputs.campaigns(), k, prefix),
     }

@@ -16,6 +16,7 @@ from retailrec import config
 from retailrec.functions.ids import dense_index
 from retailrec.functions.ranking import rank_within, with_positions
 from retailrec.functions.text import starts_with
+from retailrec.operators import sales
 
 GROUP_COLUMNS = ("ftag_id", "fcat_id")
 
@@ -30,16 +31,17 @@ def customer_group_interactions(train: DataFrame, signatures: DataFrame, group:
     """Lines per (customer, item group): each training line counts once per
     catalogue handle of its SKU. Lines are counted per (customer, SKU) first,
     so the join to the catalogue sees one row per pair rather than per line."""
-    per_sku = (
-        train.where(F.col("customer_email").isNotNull() & F.col("variant_sku").isNotNull())
-        .groupBy("customer_email", "variant_sku")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    return group_interactions(sales.purchase_history(train), signatures, group)
+
+
+def group_interactions(history: DataFrame, signatures: DataFrame, group: str = "ftag_id") -> DataFrame:
+    """:func:`customer_group_interactions` from the purchase history
+    (customer_email, variant_sku, n_lines)."""
     return (
-        per_sku.join(_sku_groups(signatures, group), "variant_sku")
+        history.join(_sku_groups(signatures, group), "variant_sku")
         .where(F.col("group_id").isNotNull())
         .groupBy("customer_email", "group_id")
-        .agg(F.sum("_n").alias("n_interactions"))
+        .agg(F.sum("n_lines").alias("n_interactions"))
     )
 
 

@@ -80,6 +80,32 @@ def purchase_history(train: DataFrame) -> DataFrame:
     )
 
 
+def customer_sku_lines(train: DataFrame) -> DataFrame:
+    """Lines per (customer, SKU) of the training lines with an email, null SKU
+    kept: the one aggregation of the training lines that the purchase history,
+    the shared customers and the item-group interactions are all read from."""
+    return (
+        train.where(F.col("customer_email").isNotNull())
+        .groupBy("customer_email", "variant_sku")
+        .agg(F.count(F.lit(1)).alias("n_lines"))
+    )
+
+
+def history_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`purchase_history` read from :func:`customer_sku_lines`."""
+    return counts.where(F.col("variant_sku").isNotNull())
+
+
+def shared_customers_from_counts(counts: DataFrame, holdout: DataFrame) -> DataFrame:
+    """:func:`shared_customers` with the training side read from
+    :func:`customer_sku_lines`."""
+    t = counts.groupBy("customer_email").agg(F.sum("n_lines").cast("long").alias("n_train_lines"))
+    h = holdout.where(F.col("customer_email").isNotNull()).groupBy("customer_email").agg(
+        F.count(F.lit(1)).alias("n_holdout_lines")
+    )
+    return t.join(h, "customer_email")
+
+
 def shared_customers(train: DataFrame, holdout: DataFrame) -> DataFrame:
     """Customers (exact email text) with lines in both the training period and
     the hold-out week, with their line counts. Each side is counted per email

@@ -33,6 +33,7 @@ class CollabInputs:
     holdout: DataFrame
     shared: DataFrame
     history: DataFrame
+    _popularity: DataFrame | None = None
 
     @classmethod
     def build(
@@ -49,20 +50,29 @@ class CollabInputs:
         pairs = inputs.pairs("recommender", products)
         train = inputs.train(train_end)
         holdout = inputs.holdout()
+        # The training lines are aggregated once per (customer, SKU); history,
+        # shared customers and both interaction tables are read from it.
+        counts = sales.customer_sku_lines(train).checkpoint(eager=True)
         return cls(
             signatures=tags.item_group_signatures(products, pairs, threshold).checkpoint(eager=True),
             campaigns=inputs.campaigns(products),
             train=train,
             holdout=holdout,
-            shared=sales.shared_customers(train, holdout),
-            history=sales.purchase_history(train),
+            shared=sales.shared_customers_from_counts(counts, holdout),
+            history=sales.history_from_counts(counts),
         )
 
     def interactions(self, group: str = "ftag_id") -> DataFrame:
-        return cf.customer_group_interactions(self.train, self.signatures, group)
+        return cf.group_interactions(self.history, self.signatures, group)
 
     def popularity(self) -> DataFrame:
-        return cf.group_item_popularity(self.train, self.signatures, self.campaigns)
+        """Units per SKU in each item group, computed once and checkpointed:
+        both scopes' candidates read it."""
+        if self._popularity is None:
+            self._popularity = cf.group_item_popularity(self.train, self.signatures, self.campaigns).checkpoint(
+                eager=True
+            )
+        return self._popularity
 
     def candidates(self, group: str = "ftag_id", prefix: str = config.CAMPAIGN_PREFIX) -> DataFrame:
         """(group_id, variant_sku, rank_in_group) candidate rows of a scope,

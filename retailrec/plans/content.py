@@ -39,13 +39,15 @@ class ContentInputs:
         products = inputs.products().checkpoint(eager=True)
         train = inputs.train(train_end)
         holdout = inputs.holdout()
+        # One aggregation of the training lines gives the history and the shared customers.
+        counts = sales.customer_sku_lines(train).checkpoint(eager=True)
         return cls(
             products=products,
             campaigns=inputs.campaigns(products),
             pairs=inputs.pairs("recommender", products).checkpoint(eager=True),
-            history=sales.purchase_history(train),
+            history=sales.history_from_counts(counts),
             holdout=holdout,
-            shared=sales.shared_customers(train, holdout),
+            shared=sales.shared_customers_from_counts(counts, holdout),
         )
 
     def profiles(self) -> DataFrame:

@@ -151,23 +151,20 @@ def weekly_country_sales(sales: DataFrame) -> DataFrame:
     distinct orders, distinct customers and units. Weeks start on Monday (the
     date of that Monday); a null country is a group of its own.
 
-    Lines are first summed per (country, week, order, customer), so the two
-    distinct counts see one row per order instead of one per line."""
-    per_order = (
-        sales.where(is_fulfilled())
-        .select(
-            "shipping_country",
-            F.to_date(F.date_trunc("week", F.col("hour"))).alias("week_start"),
-            "order_name",
-            "customer_email",
-            "ordered_item_quantity",
-        )
-        .groupBy("shipping_country", "week_start", "order_name", "customer_email")
-        .agg(F.count(F.lit(1)).alias("_lines"), F.sum("ordered_item_quantity").alias("_units"))
+    Spark plans the two distinct counts as one expanded aggregation that
+    removes repeated (week, country, order) and (week, country, customer)
+    rows on the map side, so a busy country ships its distinct orders and
+    customers, not its lines."""
+    lines = sales.where(is_fulfilled()).select(
+        "shipping_country",
+        F.to_date(F.date_trunc("week", F.col("hour"))).alias("week_start"),
+        "order_name",
+        "customer_email",
+        "ordered_item_quantity",
     )
-    return per_order.groupBy("shipping_country", "week_start").agg(
-        F.sum("_lines").alias("n_lines"),
+    return lines.groupBy("shipping_country", "week_start").agg(
+        F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("order_name").alias("n_orders"),
         F.countDistinct("customer_email").alias("n_customers"),
-        F.sum("_units").alias("units"),
+        F.sum("ordered_item_quantity").alias("units"),
     )

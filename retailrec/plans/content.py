@@ -199,3 +199,16 @@ def customer_tag_drift(spark: SparkSession, data_dir: str, train_end: str = conf
         content.tag_counts(holdout_history, ci.products, ci.pairs),
         ci.shared,
     )
+
+
+def holdout_repeat_purchases(spark: SparkSession, data_dir: str, train_end: str = config.TRAIN_END) -> DataFrame:
+    """Per customer shared by training and hold-out: how much of the hold-out
+    week repeats earlier purchases. The content and collaborative lists drop
+    bought SKUs, so this share bounds the recall they can reach."""
+    ensure_checkpoint_dir(spark)
+    inputs = Inputs(spark, data_dir)
+    holdout = inputs.holdout()
+    counts = sales.customer_sku_lines(inputs.train(train_end)).checkpoint(eager=True)
+    return evaluation.repeat_purchase_share(
+        holdout, sales.history_from_counts(counts), sales.shared_customers_from_counts(counts, holdout)
+    )

@@ -628,3 +628,24 @@ picked AS (
 )
 SELECT p.customer_email, p.source, p.shipping_country, p.rank::INTEGER AS rank, p.sku, ti.title
 FROM picked p LEFT JOIN titles ti USING (sku)"""
+
+# Hold-out lines of shared customers that repeat a training purchase.
+REFERENCE_SQL["holdout_repeat_purchases"] = f"""
+WITH {_TRAIN},
+{_SHARED},
+hist AS (SELECT DISTINCT customer_email, variant_sku FROM train
+         WHERE customer_email IS NOT NULL AND variant_sku IS NOT NULL),
+l AS (
+  SELECT h.customer_email, h.variant_sku, k.customer_email IS NOT NULL AS bought
+  FROM holdout_lines h LEFT JOIN hist k USING (customer_email, variant_sku)
+  WHERE h.variant_sku IS NOT NULL AND h.customer_email IN (SELECT customer_email FROM shared)
+),
+agg AS (
+  SELECT customer_email, count(*) AS n, count(*) FILTER (WHERE bought) AS r,
+    count(DISTINCT variant_sku) AS ns, count(DISTINCT variant_sku) FILTER (WHERE bought) AS nr
+  FROM l GROUP BY customer_email
+)
+SELECT s.customer_email, coalesce(n, 0) AS n_holdout_lines, coalesce(r, 0) AS n_repeat_lines,
+  coalesce(ns, 0) AS n_holdout_skus, coalesce(nr, 0) AS n_repeat_skus,
+  CASE WHEN coalesce(n, 0) > 0 THEN r / n ELSE 0.0 END AS repeat_share
+FROM shared s LEFT JOIN agg USING (customer_email)"""

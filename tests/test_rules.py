@@ -237,3 +237,20 @@ def test_tag_profile_drift(spark):
     assert got["v"] == (1, 1, 0, 0.0)
     assert got["w"] == (1, 0, 0, 0.0)
     assert got["y"] == (0, 0, 0, 0.0)
+
+
+def test_repeat_purchase_share(spark):
+    holdout = spark.createDataFrame(
+        [("u", 1), ("u", 1), ("u", 2), ("u", None), ("v", 3), (None, 1), ("w", None)],
+        "customer_email string, variant_sku long",
+    )
+    history = spark.createDataFrame([("u", 1), ("v", 4), ("x", 1)], "customer_email string, variant_sku long")
+    customers = spark.createDataFrame([("u",), ("v",), ("w",), ("u",)], "customer_email string")
+    got = {
+        r["customer_email"]: tuple(r)[1:]
+        for r in evaluation.repeat_purchase_share(holdout, history, customers).collect()
+    }
+    assert got["u"][:4] == (3, 2, 2, 1) and math.isclose(got["u"][4], 2 / 3)
+    assert got["v"] == (1, 0, 1, 0, 0.0)
+    assert got["w"] == (0, 0, 0, 0, 0.0)
+    assert set(got) == {"u", "v", "w"}

@@ -91,6 +91,24 @@ def score_country_lists(holdout: DataFrame, lists: DataFrame, k: int = config.TO
     return scored.select("customer_email", "shipping_country", "hits", "precision_at_k", "recall_at_k")
 
 
+def holdout_country_counts(holdout: DataFrame) -> DataFrame:
+    """Hold-out lines counted per (customer, country, SKU): what every
+    country list is scored against."""
+    return (
+        _holdout_long(holdout)
+        .groupBy("customer_email", "shipping_country", "sku")
+        .agg(F.count(F.lit(1)).alias("n_lines"))
+    )
+
+
+def score_country_counts(counts: DataFrame, lists: DataFrame, k: int = config.TOP_K) -> DataFrame:
+    """:func:`score_country_lists` against :func:`holdout_country_counts`."""
+    scored = evaluation.score_counts(
+        counts, _country_lists(lists), ["customer_email", "shipping_country"], ["shipping_country"], k
+    )
+    return scored.select("customer_email", "shipping_country", "hits", "precision_at_k", "recall_at_k")
+
+
 def popularity_eval_by_country(spark: SparkSession, data_dir: str, k: int = config.TOP_K) -> DataFrame:
     """Per-country lists scored per (customer, country) on the hold-out week."""
     inputs = Inputs(spark, data_dir)
@@ -133,7 +151,9 @@ def popularity_recommender(
     (customer, country) pairs and mean precision and recall at k."""
     inputs = Inputs(spark, data_dir)
     base = output_dir or out_path(spark, data_dir, "popularity")
-    holdout = inputs.holdout()
+    # The hold-out week is read and counted once; the three lists are scored against it.
+    ensure_checkpoint_dir(spark)
+    counts = holdout_country_counts(inputs.holdout()).checkpoint(eager=True)
     rows = []
     for scope, lists in popularity_lists(inputs, k=k).items():
         written = write_table(
@@ -142,8 +162,8 @@ def popularity_recommender(
             ),
             f"{base}/lists_{scope}",
         )
-        scored = score_country_lists(
-            holdout, written.select(F.col("group").alias("shipping_country"), "rank", F.col("sku").alias("variant_sku")), k
+        scored = score_country_counts(
+            counts, written.select(F.col("group").alias("shipping_country"), "rank", F.col("sku").alias("variant_sku")), k
         )
         rows.append(
             evaluation.summarize(scored, [], "n_pairs").select(

@@ -124,3 +124,55 @@ def test_dense_index_is_gapless_binary_order(spark):
     expected = sorted(v for v in set(values) if v is not None)
     expected.sort(key=lambda s: s.encode("utf-8"))
     assert got == {v: i for i, v in enumerate(expected)}
+
+
+def test_scoring_with_a_hot_customer_equals_brute_force(spark):
+    """One customer holds a third of the purchase lines; with broadcasts off
+    and skew splitting forced, the shuffled plan still scores exactly."""
+    from retailrec.operators import evaluation
+
+    rng = random.Random(7)
+    actual = [("hot", rng.randrange(40)) for _ in range(3000)]
+    actual += [(f"u{rng.randrange(300)}", rng.randrange(40)) for _ in range(6000)]
+    lists = [(u, r + 1, (r * 7 + len(u)) % 40) for u in ["hot", *sorted({u for u, _ in actual})] for r in range(rng.randrange(0, 12))]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        got = {
+            r["customer_email"]: (r["n_actual"], r["hits"], r["precision_at_k"], r["recall_at_k"])
+            for r in evaluation.score_lists(
+                spark.createDataFrame(actual, "customer_email string, sku long"),
+                spark.createDataFrame(lists, "customer_email string, rank int, sku long"),
+                ["customer_email"],
+                ["customer_email"],
+                9,
+            ).collect()
+        }
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    bought: dict[str, list[int]] = {}
+    for u, s in actual:
+        bought.setdefault(u, []).append(s)
+    top: dict[str, set[int]] = {}
+    size: dict[str, int] = {}
+    for u, r, s in lists:
+        if r <= 9:
+            top.setdefault(u, set()).add(s)
+            size[u] = size.get(u, 0) + 1
+    assert set(got) == set(bought)
+    for u, skus in bought.items():
+        hits = len(top.get(u, set()) & set(skus))
+        n = size.get(u, 0)
+        want = (len(skus), hits, hits / min(9, n) if n else 0.0, hits / len(skus))
+        assert got[u][:2] == want[:2] and math.isclose(got[u][2], want[2]) and math.isclose(got[u][3], want[3])

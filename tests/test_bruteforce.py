@@ -134,7 +134,7 @@ def test_scoring_with_a_hot_customer_equals_brute_force(spark):
     rng = random.Random(7)
     actual = [("hot", rng.randrange(40)) for _ in range(3000)]
     actual += [(f"u{rng.randrange(300)}", rng.randrange(40)) for _ in range(6000)]
-    lists = [(u, r + 1, (r * 7 + len(u)) % 40) for u in ["hot", *sorted({u for u, _ in actual})] for r in range(rng.randrange(0, 12))]
+    lists = [(u, r + 1, (r * 7 + len(u)) % 40) for u in sorted({u for u, _ in actual}) for r in range(rng.randrange(0, 12))]
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

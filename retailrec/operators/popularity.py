@@ -69,7 +69,8 @@ def top_skus_by_country(relevance: DataFrame, k: int = config.TOP_K) -> DataFram
 def top_skus_global(global_rel: DataFrame, window_rows: DataFrame, k: int = config.TOP_K) -> DataFrame:
     """The same k globally most relevant SKUs for every country of the window.
 
-    The top k is a distributed take-ordered (k rows per partition, then k
+    ``window_rows``: any rows of the window with its ``shipping_country``
+    values (the lines themselves, or their per-country relevance sums). The top k is a distributed take-ordered (k rows per partition, then k
     overall). Countries are paired with the list through an equi-join on the
     rank (k positions per country), not a cross join.
     """

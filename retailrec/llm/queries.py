@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailrec.llm import decontamination, language_id, mixing, repeats, toxicity
+from retailrec.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    mixing,
+    near_duplicates,
+    repeats,
+    secret_scan,
+    toxicity,
+    vector_search,
+)
 
 
 def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -50,3 +60,30 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words to take from every document so that the sources meet their target weights."""
     return mixing.mix_sources(_read(spark, sf_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(_read(spark, sf_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten nearest vectors of every hundredth stored vector."""
+    vectors = _read(spark, sf_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability of every document under the class model; a seventh of them teaches nothing."""
+    scores = language_model.score_texts(_read(spark, sf_dir, "documents"), fold(7) != 2)
+    return scores.select(
+        "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def credential_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials found in the documents, by place and checksum; the values stay in the texts."""
+    found = secret_scan.scan_secrets(_read(spark, sf_dir, "documents")).where("secret")
+    return found.select(
+        "doc_id", "place", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score"
+    )

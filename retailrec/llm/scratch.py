@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """A new folder name below the session's checkpoint folder."""
+    """A new folder name below the session's checkpoint folder. A local session
+    has one machine only, so there a temporary folder serves if none is set."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
     return f"{base.rstrip('/')}/llm-{uuid.uuid4().hex}"

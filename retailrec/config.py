@@ -20,6 +20,12 @@ TOP_K = 9
 CAMPAIGN_PREFIX = "2411"
 TRENDING_DAYS = 7
 
+# Weekly baselines: weeks start on Sunday; the last one is the hold-out week.
+FIRST_WEEK = "2025-03-02 00:00:00"
+FIRST_WEEK_LAST_YEAR = "2024-03-03 00:00:00"
+LAST_YEAR_END = "2024-06-09 00:00:00"
+TRENDING_MIN_UNITS = 5.0
+
 # Tag signature groups for the collaborative recommender.
 TAG_THRESHOLD = 50
 HISTOGRAM_CAP = 2000
@@ -35,8 +41,9 @@ ALS_REG = 0.1
 ALS_ALPHA = 1.0
 ALS_SEED = 42
 N_GROUPS = 20
-# Ratings per ALS block (users and items alike).
-ALS_RATINGS_PER_BLOCK = 200_000
+# User and item blocks of the factorisation. Start values are drawn per block, so
+# a fixed count keeps the learned lists the same on every cluster.
+ALS_BLOCKS = 16
 
 # Relative standard deviation for the approximate distinct counts.
 APPROX_RSD = 0.01

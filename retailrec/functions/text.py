@@ -37,11 +37,22 @@ def parse_sku(col: Column | str) -> Column:
 
     Apostrophes are removed and surrounding white space trimmed; the rest must
     be a decimal number whose value is integral and fits 64 bits, else null.
-    The value goes through ``decimal(38,18)`` so that large SKUs stay exact.
+    This is decided from the digits and the exponent of the text, so neither
+    long fractions nor large SKUs are rounded.
     """
     text = ustrip(F.regexp_replace(_c(col), "'", ""))
-    dec = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("decimal(38,18)"))
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    mantissa = F.regexp_extract(text, r"^[+-]?([0-9.]+)", 1)
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1)
+    exponent = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int"))
+    fraction = F.split_part(mantissa, F.lit("."), F.lit(2))
+    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "^0+", "")
+    leading = F.regexp_replace(digits, "0+$", "")
+    # Zeros between the last other digit and the decimal point; negative if that digit is behind the point.
+    zeros = exponent.cast("bigint") - F.length(fraction) + F.length(digits) - F.length(leading)
+    number = F.concat(
+        F.regexp_extract(text, "^-", 0), leading, F.repeat(F.lit("0"), F.when(zeros.between(0, 19), zeros).cast("int"))
+    )
+    return F.when(text.rlike(DECIMAL_NUMBER), F.when(leading == "", F.lit(0)).otherwise(number.try_cast("bigint")))
 
 
 def starts_with(col: Column | str, prefix: str) -> Column:

@@ -118,17 +118,18 @@ def fit_als(
     reg: float = config.ALS_REG,
     alpha: float = config.ALS_ALPHA,
     seed: int = config.ALS_SEED,
+    blocks: int = config.ALS_BLOCKS,
 ) -> ALSModel:
     """Implicit-feedback ALS on interaction counts (counts as confidence).
 
     Checkpointing every few iterations keeps the lineage short, so a lost
-    executor costs a few iterations, not the whole fit. The number of user and
-    item blocks follows the number of ratings (see ``als_blocks``).
+    executor costs a few iterations, not the whole fit. ``blocks`` is the
+    number of user and of item blocks; raise it for more ratings than
+    ``blocks`` executors can hold.
     """
     data = interactions.join(users, "customer_email").join(items, "group_id").select(
         "user_idx", "item_idx", F.col("n_interactions").cast("float").alias("rating")
     )
-    blocks = als_blocks(interactions.count(), interactions.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -147,14 +148,6 @@ def fit_als(
     return als.fit(data)
 
 
-def als_blocks(n_ratings: int, parallelism: int, per_block: int = config.ALS_RATINGS_PER_BLOCK) -> int:
-    """Blocks per side of an ALS fit: one per ``per_block`` ratings, at least
-    one, at most the cluster's default parallelism. Each iteration runs one
-    task per block, so a fixed count either wastes tasks on a small fit or
-    gives a large fit too few."""
-    return max(1, min(parallelism, -(-n_ratings // per_block)))
-
-
 def recommend_groups(
     model: ALSModel, customers: DataFrame, users: DataFrame, items: DataFrame, n: int = config.N_GROUPS
 ) -> DataFrame:

@@ -168,3 +168,37 @@ def weekly_country_sales(sales: DataFrame) -> DataFrame:
         F.countDistinct("customer_email").alias("n_customers"),
         F.sum("ordered_item_quantity").alias("units"),
     )
+
+
+def units_by_week(lines: DataFrame, first: str, end: str) -> DataFrame:
+    """Units per country, week and SKU of fulfilled, non-cancelled lines with
+    ``first <= hour < end``; weeks of seven days count from ``first``."""
+    week = F.floor(F.date_diff(F.to_date("hour"), F.to_date(F.lit(first))) / 7).cast("int")
+    return (
+        lines.where(is_fulfilled() & (F.col("hour") >= ntz(first)) & (F.col("hour") < ntz(end)))
+        .where(F.col("shipping_country").isNotNull() & F.col("variant_sku").isNotNull())
+        .groupBy("shipping_country", F.date_add(F.to_date(F.lit(first)), week * 7).alias("week_start"), "variant_sku")
+        .agg(F.sum("ordered_item_quantity").alias("units"))
+    )
+
+
+def weekly_lift(weekly: DataFrame, min_previous: float) -> DataFrame:
+    """SKUs that sold more than in the week before, with previous_units and
+    lift = units / previous_units; at least ``min_previous`` units before.
+
+    Each weekly row also counts as "previous" for the week after it, so one
+    aggregation pairs the weeks without a join."""
+    key = ["shipping_country", "week_start", "variant_sku"]
+    after = weekly.select(
+        "shipping_country", F.date_add("week_start", 7).alias("week_start"), "variant_sku",
+        F.lit(0.0).alias("units"), F.col("units").alias("previous_units"),
+    )
+    return (
+        weekly.withColumn("previous_units", F.lit(0.0))
+        .unionByName(after)
+        .groupBy(*key)
+        .agg(F.sum("units").alias("units"), F.sum("previous_units").alias("previous_units"))
+        .where((F.col("previous_units") >= min_previous) & (F.col("previous_units") > 0))
+        .withColumn("lift", F.col("units") / F.col("previous_units"))
+        .where("lift > 1")
+    )

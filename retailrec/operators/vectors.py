@@ -1,39 +1,39 @@
 """Exact cosine nearest neighbours over dense embedding vectors.
 
 Candidates stay distributed: each task scores its partition of candidates
-against the (small, size-checked) query matrix with numpy and keeps its own
+against a block of queries with numpy and keeps its own
 top k per query; a final top-k per query over those partial lists gives the
 exact answer. This is the flat-index search, done per partition.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.functions.ranking import rank_within
 
-# Upper bound on query vectors shipped to every task (queries x dimensions floats).
-MAX_QUERY_VALUES = 50_000_000
+QUERY_BLOCK = 2048  # query vectors that every task holds at a time
 
+# The functions below travel to the executors by value, which need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _unit_rows(vectors: list) -> tuple[np.ndarray, np.ndarray]:
-    """Stack vectors as float64 rows scaled to unit length; null, empty or
-    zero vectors become zero rows (their similarity is 0)."""
-    dim = max((len(v) for v in vectors if v is not None), default=0)
-    mat = np.zeros((len(vectors), dim), dtype=np.float64)
-    for i, v in enumerate(vectors):
-        if v is not None and len(v) == dim:
-            mat[i] = np.asarray(v, dtype=np.float64)
+
+def _unit_rows(vectors: list, size: int) -> np.ndarray:
+    """Stack vectors as float64 rows of length one. Null and zero vectors and
+    those of another length than ``size`` become zero rows (similarity 0)."""
+    mat = np.zeros((len(vectors), size), dtype=np.float64)
+    fits = [i for i, v in enumerate(vectors) if v is not None and len(v) == size]
+    if fits:
+        mat[fits] = np.stack([vectors[i] for i in fits])
     norms = np.sqrt((mat * mat).sum(axis=1))
-    ok = norms > 0
-    mat[ok] = mat[ok] / norms[ok, None]
-    mat[~ok] = 0.0
-    return mat, ok
+    return np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
 
 
 def dense_vector_topk(
@@ -41,40 +41,42 @@ def dense_vector_topk(
 ) -> DataFrame:
     """(query_id, rank, vec_id, similarity) for the k candidates most similar
     to each query; ties by vec_id ascending. Similarity is computed in double
-    precision and is 0 when either vector is zero or null."""
-    q_rows = queries.select(F.col(id_col).alias("query_id"), F.col(vec_col).alias("v"))
-    n_q = q_rows.count()
-    dim_row = q_rows.agg(F.max(F.size("v"))).first()
-    dim = int(dim_row[0] or 0) if dim_row else 0
-    if n_q * max(dim, 1) > MAX_QUERY_VALUES:
-        raise ValueError(f"{n_q} query vectors of dimension {dim} are too many to ship to every task")
-    q_local = q_rows.collect()
-    q_ids = np.array([r["query_id"] for r in q_local], dtype=np.int64)
-    q_mat, _ = _unit_rows([r["v"] for r in q_local])
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Running top k per query, merged batch by batch: memory stays at
-        # one Arrow batch plus k rows per query, whatever the partition size.
-        best_ids = [np.empty(0, dtype=np.int64) for _ in q_ids]
-        best_sims = [np.empty(0, dtype=np.float64) for _ in q_ids]
-        for pdf in batches:
-            ids = pdf["vec_id"].to_numpy(dtype=np.int64)
-            mat, _ = _unit_rows(pdf["v"].tolist())
-            if mat.shape[1] != q_mat.shape[1]:
-                mat = np.zeros((len(ids), q_mat.shape[1]))
-            sims = mat @ q_mat.T  # candidates x queries
-            for j in range(len(q_ids)):
-                all_ids = np.concatenate([best_ids[j], ids])
-                all_sims = np.concatenate([best_sims[j], sims[:, j]])
-                order = np.lexsort((all_ids, -all_sims))[:k]
-                best_ids[j], best_sims[j] = all_ids[order], all_sims[order]
-        for j, qid in enumerate(q_ids):
-            if len(best_ids[j]):
-                yield pd.DataFrame({"query_id": qid, "vec_id": best_ids[j], "similarity": best_sims[j]})
-
-    partial = candidates.select(F.col(id_col).alias("vec_id"), F.col(vec_col).alias("v")).mapInPandas(
-        score, "query_id long, vec_id long, similarity double"
-    )
+    precision and is 0 when either vector is zero, null or shorter than the
+    longest query. Queries go through in blocks of QUERY_BLOCK, one pass over
+    the candidates each."""
+    asked = queries.select(F.col(id_col).alias("query_id"), F.col(vec_col).alias("v"))
+    n, size = asked.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
+    size = max(size, 0)
+    result = "query_id long, vec_id long, similarity double"
+
+    def search(q_ids: np.ndarray, q_mat: np.ndarray):
+        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            # Running top k per query, merged batch by batch: memory stays at
+            # one Arrow batch plus k rows per query, whatever the partition size.
+            best = [(np.empty(0, dtype=np.int64), np.empty(0)) for _ in q_ids]
+            for pdf in batches:
+                ids = pdf["vec_id"].to_numpy(dtype=np.int64)
+                sims = _unit_rows(pdf["v"].tolist(), size) @ q_mat.T
+                for j, (best_ids, best_sims) in enumerate(best):
+                    column = sims[:, j]
+                    # Everything from the k-th similarity on, so that ties at the cut can be settled by id.
+                    near = column >= np.partition(column, -k)[-k] if len(column) > k else slice(None)
+                    all_ids, all_sims = np.append(best_ids, ids[near]), np.append(best_sims, column[near])
+                    order = np.lexsort((all_ids, -all_sims))[:k]
+                    best[j] = all_ids[order], all_sims[order]
+            for query, (best_ids, best_sims) in zip(q_ids, best):
+                yield pd.DataFrame({"query_id": query, "vec_id": best_ids, "similarity": best_sims})
+
+        return score
+
+    rows = candidates.select(F.col(id_col).alias("vec_id"), F.col(vec_col).alias("v"))
+    partial = rows.sparkSession.createDataFrame([], result)
+    blocks = -(-n // QUERY_BLOCK)
+    for block in range(blocks):
+        part = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).collect()
+        if part:
+            ids = np.array([r["query_id"] for r in part], dtype=np.int64)
+            partial = partial.unionByName(rows.mapInPandas(search(ids, _unit_rows([r["v"] for r in part], size)), result))
     ranked = rank_within(partial, ["query_id"], [F.col("similarity").desc(), F.col("vec_id").asc()], k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "similarity")
 

@@ -46,7 +46,7 @@ class CollabInputs:
         ensure_checkpoint_dir(spark)
         inputs = Inputs(spark, data_dir)
         # Catalogue-sized tables used by several steps: computed once, lineage cut.
-        products = inputs.products().checkpoint(eager=True)
+        products = inputs.products().select("handle", "sku", "title", "tags").checkpoint(eager=True)
         pairs = inputs.pairs("recommender", products)
         train = inputs.train(train_end)
         holdout = inputs.holdout()

@@ -36,7 +36,7 @@ class ContentInputs:
         ensure_checkpoint_dir(spark)
         inputs = Inputs(spark, data_dir)
         # Catalogue-sized tables read by most steps: computed once, lineage cut.
-        products = inputs.products().checkpoint(eager=True)
+        products = inputs.products().select("handle", "sku", "title", "tags").checkpoint(eager=True)
         train = inputs.train(train_end)
         holdout = inputs.holdout()
         # One aggregation of the training lines gives the history and the shared customers.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailrec import config
+from retailrec.functions.ranking import rank_within, score_key
 from retailrec.operators import evaluation, popularity, sales
 from retailrec.plans.inputs import Inputs
 from retailrec.sources import ensure_checkpoint_dir, out_path, write_table
@@ -180,3 +181,26 @@ def sales_by_country_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.weekly_country_sales(Inputs(spark, data_dir).sales()).select(
         "shipping_country", "week_start", "n_lines", "n_orders", "n_customers", "units"
     )
+
+
+def weekly_trending_skus(
+    spark: SparkSession, data_dir: str, k: int = config.TOP_K, min_previous: float = config.TRENDING_MIN_UNITS
+) -> DataFrame:
+    """Per country and week (from Sunday), the SKUs whose units grew most over the week before."""
+    weekly = sales.units_by_week(Inputs(spark, data_dir).sales(), config.FIRST_WEEK, config.TRAIN_END)
+    lift = sales.weekly_lift(weekly, min_previous)
+    order = [score_key("lift").desc(), F.col("units").desc(), F.col("variant_sku").asc()]
+    return rank_within(lift, ["shipping_country", "week_start"], order, k).select(
+        "shipping_country", "week_start", "rank", "variant_sku", "units", "previous_units", "lift"
+    )
+
+
+def seasonal_skus_by_country(spark: SparkSession, data_dir: str, k: int = config.TOP_K) -> DataFrame:
+    """Per country and week, the best-selling SKUs of the same week last year:
+    364 days earlier, so that it starts on the same weekday."""
+    history = Inputs(spark, data_dir).table("web_order_history")
+    weekly = sales.units_by_week(history, config.FIRST_WEEK_LAST_YEAR, config.LAST_YEAR_END).where("units > 0")
+    order = [F.col("units").desc(), F.col("variant_sku").asc()]
+    return rank_within(weekly, ["shipping_country", "week_start"], order, k).select(
+        "shipping_country", F.date_add("week_start", 364).alias("week_start"), "rank", "variant_sku", "units"
+    )

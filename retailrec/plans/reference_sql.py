@@ -649,3 +649,26 @@ SELECT s.customer_email, coalesce(n, 0) AS n_holdout_lines, coalesce(r, 0) AS n_
   coalesce(ns, 0) AS n_holdout_skus, coalesce(nr, 0) AS n_repeat_skus,
   CASE WHEN coalesce(n, 0) > 0 THEN r / n ELSE 0.0 END AS repeat_share
 FROM shared s LEFT JOIN agg USING (customer_email)"""
+
+_WEEKLY = """
+SELECT shipping_country, variant_sku, sum(ordered_item_quantity) AS units,
+  CAST({first} AS DATE) + 7 * CAST(floor(date_diff('day', CAST({first} AS DATE), CAST(hour AS DATE)) / 7.0) AS INT)
+    AS week_start
+FROM {table} WHERE fulfillment_status = 'fulfilled' AND cancelled = 'No' AND shipping_country IS NOT NULL
+  AND variant_sku IS NOT NULL AND hour >= {first} AND hour < {end}
+GROUP BY ALL"""
+
+REFERENCE_SQL["weekly_trending_skus"] = f"""
+WITH w AS ({_WEEKLY.format(table='web_order_lines', first="TIMESTAMP '2025-03-02'", end="TIMESTAMP '2025-06-01'")})
+SELECT c.shipping_country, c.week_start, CAST(row_number() OVER (PARTITION BY c.shipping_country, c.week_start
+    ORDER BY round(c.units / p.units, 9) DESC, c.units DESC, c.variant_sku) AS INT) AS rank,
+  c.variant_sku, c.units, p.units AS previous_units, c.units / p.units AS lift
+FROM w c JOIN w p ON p.shipping_country = c.shipping_country AND p.variant_sku = c.variant_sku
+  AND p.week_start = c.week_start - 7
+WHERE p.units >= 5 AND c.units / p.units > 1 QUALIFY rank <= 9"""
+
+REFERENCE_SQL["seasonal_skus_by_country"] = f"""
+WITH w AS ({_WEEKLY.format(table='web_order_history', first="TIMESTAMP '2024-03-03'", end="TIMESTAMP '2024-06-09'")})
+SELECT shipping_country, week_start + 364 AS week_start, CAST(row_number() OVER (PARTITION BY shipping_country, week_start
+    ORDER BY units DESC, variant_sku) AS INT) AS rank, variant_sku, units
+FROM w WHERE units > 0 QUALIFY rank <= 9"""

@@ -3,6 +3,8 @@ and one customer's recommendations side by side."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,18 +54,26 @@ def metrics_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(combine_metrics(pop, cont, collab), f"{base}/metrics")
 
 
+def input_state(tables: list[DataFrame]) -> str:
+    """Short name for the files behind ``tables``: it changes with their paths,
+    sizes and modification times."""
+    state = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    parts = [t.select(state).distinct().agg(F.coalesce(F.bit_xor("file"), F.lit(0))).first()[0] for t in tables]
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
 def recommendation_batch_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Scheduled batch: ingest sales, consolidate the catalogue, run the three
-    recommenders and write the metrics report. Every stage writes its tables;
-    a stage whose final table is complete from an earlier (interrupted) run is
-    not redone. Input schemas are checked before anything runs."""
-    for name in ("web_order_lines", "holdout_lines", "product_export"):
-        read_table(spark, data_dir, name, check=True)
-    base = output_dir or out_path(spark, data_dir, "batch_run")
+    recommenders and write the metrics report. Every stage writes its tables
+    below a folder named after the state of the input files: a run that was
+    stopped goes on with its unfinished stages, and new input starts a new run.
+    Input schemas are checked before anything runs."""
+    tables = [read_table(spark, data_dir, name) for name in ("web_order_lines", "holdout_lines", "product_export")]
+    base = f"{output_dir or out_path(spark, data_dir, 'batch_run')}/{input_state(tables)}"
     if not is_complete(spark, f"{base}/sales_clean"):
         sales_report_ingest(spark, data_dir, output_dir=f"{base}/sales_clean")
     if not is_complete(spark, f"{base}/catalog"):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 SOURCE_TABLES = (
     "web_order_lines",
+    "web_order_history",
     "holdout_lines",
     "product_export",
     "newsletter_subscribers",

@@ -85,13 +85,6 @@ def test_profile_weights_are_shares(spark, sf001):
     assert bad == 0
 
 
-def test_als_blocks_follow_ratings():
-    assert cf.als_blocks(0, 8) == 1
-    assert cf.als_blocks(133_315, 8, per_block=200_000) == 1
-    assert cf.als_blocks(200_001, 8, per_block=200_000) == 2
-    assert cf.als_blocks(10**11, 4000, per_block=200_000) == 4000
-
-
 def test_collaborative_eval_fixed_parts(spark, sf001):
     from compare import duckdb_for
 
@@ -117,3 +110,13 @@ def test_collaborative_eval_fixed_parts(spark, sf001):
         assert 0.0 <= r["precision_at_k"] <= 1.0 and 0.0 <= r["recall_at_k"] <= 1.0
         assert math.isclose(r["recall_at_k"], r["hits"] / r["n_actual"])
         assert r["hits"] == 0 or r["precision_at_k"] >= r["hits"] / 9
+
+
+def test_dense_vectors_of_another_length_have_no_similarity(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", 1)
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0]), (3, None), (4, [0.0, 0.0]), (5, [0.0, 3.0]), (6, [1.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vectors.dense_vector_topk(df, df.where("vec_id in (0, 5)"), k=4).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"], r["similarity"]) for r in found] == [
+        (0, 0, 1.0), (0, 1, 1.0), (0, 6, 1.0), (0, 2, 0.0), (5, 5, 1.0), (5, 0, 0.0), (5, 1, 0.0), (5, 2, 0.0)
+    ]

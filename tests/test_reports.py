@@ -109,3 +109,14 @@ def test_metrics_report_collects_each_recommender(spark, sf001, scratch):
             assert r["population"] == want[population]
     for r in got:
         assert 0.0 <= r["value"] <= 1.0
+
+
+def test_changed_input_starts_a_new_batch(spark, scratch):
+    from retailrec.plans.report import input_state
+
+    path = f"{scratch}/lines"
+    spark.range(5).write.parquet(path)
+    first = input_state([spark.read.parquet(path)])
+    assert input_state([spark.read.parquet(path)]) == first
+    spark.range(6).write.mode("overwrite").parquet(path)
+    assert input_state([spark.read.parquet(path)]) != first

@@ -42,6 +42,12 @@ def test_sku_parse(spark):
         ("N-41000123", None),
         (" 41000123 ", 41000123),
         ("99999999999999999999", None),
+        ("12.0000000000000000001", None),
+        ("1e-20", None),
+        ("1200e-2", 12),
+        ("-1.5e1", -15),
+        ("0e99999999999", 0),
+        ("9223372036854775807", 9223372036854775807),
         (None, None),
     ]
     df = spark.createDataFrame([(c,) for c, _ in cases], "v string")
@@ -254,3 +260,13 @@ def test_repeat_purchase_share(spark):
     assert got["v"] == (1, 0, 1, 0, 0.0)
     assert got["w"] == (0, 0, 0, 0, 0.0)
     assert set(got) == {"u", "v", "w"}
+
+
+def test_lift_needs_a_previous_week(spark):
+    rows = [(1, "2025-03-02", 5.0), (1, "2025-03-09", 10.0), (2, "2025-03-02", 4.0), (2, "2025-03-09", 40.0)]
+    rows += [(3, "2025-03-09", 7.0), (4, "2025-03-02", 9.0), (4, "2025-03-09", 9.0)]
+    weekly = spark.createDataFrame(rows, "variant_sku long, week string, units double").select(
+        F.lit("France").alias("shipping_country"), F.to_date("week").alias("week_start"), "variant_sku", "units"
+    )
+    found = sales.weekly_lift(weekly, 5).collect()
+    assert [(r["variant_sku"], str(r["week_start"]), r["lift"]) for r in found] == [(1, "2025-03-09", 2.0)]

@@ -54,8 +54,9 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
-    """The landing folder as a stream, oldest file first."""
+def sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The landing folder as a stream, oldest file first; ``files_per_batch``
+    limits the files of one micro-batch."""
     reader = spark.readStream.schema(WEB_ORDER_LINES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -73,11 +74,12 @@ def start_order_ingest(
     quarantine_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    files_per_batch: int | None = None,
 ) -> list[StreamingQuery]:
     """Two exactly-once file sinks from one source: fulfilled, non-cancelled
     lines with a SKU go to the table (partitioned by sale date, so a late line
     lands in its own day); such lines without SKU go to the quarantine."""
-    cleaned = clean_sales(sales_stream(spark, source_dir))
+    cleaned = clean_sales(sales_stream(spark, source_dir, files_per_batch))
     good = cleaned.where(F.col("variant_sku").isNotNull())
     bad = cleaned.where(F.col("variant_sku").isNull())
     q1 = _trigger(
@@ -141,10 +143,11 @@ def start_country_relevance(
     top_dir: str | None = None,
     k: int = config.TOP_K,
     available_now: bool = True,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Maintain the relevance state table; with ``top_dir`` also publish the
     current top-k lists per country after every micro-batch."""
-    state = _relevance_state(sales_stream(spark, source_dir), start, end, rate_per_day, anchor)
+    state = _relevance_state(sales_stream(spark, source_dir, files_per_batch), start, end, rate_per_day, anchor)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(state_dir)
@@ -175,6 +178,7 @@ def start_daily_campaign_orders(
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Order lines and units per (sale day, campaign) of fulfilled lines.
 
@@ -186,7 +190,7 @@ def start_daily_campaign_orders(
     partitions are rewritten.
     """
     camp = campaigns.where(F.col("campaign").isNotNull()).select(F.col("sku").alias("variant_sku"), "campaign")
-    lines = sales_stream(spark, source_dir).where(is_fulfilled())
+    lines = sales_stream(spark, source_dir, files_per_batch).where(is_fulfilled())
     daily = (
         lines.join(camp, "variant_sku")
         .groupBy(F.to_date("hour").alias("sale_date"), "campaign")
@@ -195,6 +199,14 @@ def start_daily_campaign_orders(
     staging = table_dir.rstrip("/") + "_staging"
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
+        # Read three times below; kept so that the stateful stage runs once.
+        batch = batch.persist()
+        try:
+            write(batch)
+        finally:
+            batch.unpersist()
+
+    def write(batch: DataFrame) -> None:
         sess = batch.sparkSession
         try:
             current = sess.read.schema(DAILY_SCHEMA).parquet(table_dir)

@@ -67,8 +67,3 @@ def consolidate(export: DataFrame) -> DataFrame:
 def product_campaign(products: DataFrame) -> DataFrame:
     """First 'Campaign' tag value of each consolidated product (null when none)."""
     return products.select("handle", "sku", first_campaign("tags").alias("campaign"))
-
-
-def product_keys(products: DataFrame) -> DataFrame:
-    """(handle, sku) of consolidated products: the narrow side of sales joins."""
-    return products.select("handle", "sku")

@@ -117,17 +117,15 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def tag_onehot_wide(products: DataFrame, pairs: DataFrame, max_columns: int = 10_000) -> DataFrame:
+def tag_onehot_wide(products: DataFrame, pairs: DataFrame) -> DataFrame:
     """Wide 0/1 matrix: one row per consolidated product, one int column per
     tag of the vocabulary (sorted), 1 when the product carries the tag.
 
-    The vocabulary becomes the schema, so it is read on the driver; above
-    ``max_columns`` tags the wide form is refused and the long ``pairs`` table
-    (which holds the same information) should be used instead.
+    The vocabulary becomes the schema, so it is read on the driver: its size is
+    that of the result's header. For very large vocabularies the long ``pairs``
+    table holds the same information in rows.
     """
-    vocab = [r["tag"] for r in pairs.select("tag").distinct().orderBy("tag").limit(max_columns + 1).collect()]
-    if len(vocab) > max_columns:
-        raise ValueError(f"more than {max_columns} tags: use the long (handle, tag) pairs instead of a wide matrix")
+    vocab = [r["tag"] for r in pairs.select("tag").distinct().orderBy("tag").collect()]
     keys = products.select("handle", "sku")
     if not vocab:
         return keys

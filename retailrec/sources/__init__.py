@@ -6,7 +6,6 @@ from retailrec.sources.sinks import (
     is_complete,
     out_path,
     output_root,
-    stage,
     write_table,
 )
 from retailrec.sources.tables import (
@@ -47,7 +46,6 @@ __all__ = [
     "read_table",
     "read_with_schema",
     "stack_by_name",
-    "stage",
     "table_path",
     "write_table",
 ]

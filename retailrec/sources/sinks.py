@@ -84,17 +84,3 @@ def is_complete(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
-
-
-def stage(spark: SparkSession, path: str, build, partition_by: list[str] | None = None) -> DataFrame:
-    """Run a pipeline stage unless its output is already complete.
-
-    ``build`` returns the DataFrame to write. A stage whose table finished in an
-    earlier, interrupted run is read back instead of being recomputed; a stage
-    that was cut off mid-write has no ``_SUCCESS`` marker and is written again
-    from scratch (overwrite), so no row is written twice.
-    """
-    if is_complete(spark, path):
-        return spark.read.parquet(path)
-    df = build()
-    return write_table(df, path, partition_by=partition_by)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailrec.operators import catalog as catalog_ops
@@ -92,11 +93,23 @@ def test_sales_export_matches_ingest(spark, sf0001, scratch):
     assert _bag(exported) == _bag(clean.select(*empty_to_null))
 
 
-def test_batch_run_resumes(spark, sf0001, scratch):
+def test_stopped_batch_run_redoes_only_unfinished_stages(spark, sf0001, scratch, monkeypatch):
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(report.content, "content_recommender", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            report.recommendation_batch_run(spark, sf0001, output_dir=scratch)
+    (state,) = os.listdir(scratch)
+    assert os.path.isdir(os.path.join(scratch, state, "sales_clean"))
+    # The stages before the stop are done; running one of them again would fail.
+    monkeypatch.setattr(report, "sales_report_ingest", stop)
+    monkeypatch.setattr(report.popularity, "popularity_recommender", stop)
     first = report.recommendation_batch_run(spark, sf0001, output_dir=scratch)
     assert first.columns == ["model", "scope", "metric", "k", "value", "population"]
     assert first.count() == 14
     for stage in ("sales_clean", "catalog", "popularity", "content", "collaborative", "metrics"):
-        assert os.path.isdir(os.path.join(scratch, stage))
+        assert os.path.isdir(os.path.join(scratch, state, stage))
     again = report.recommendation_batch_run(spark, sf0001, output_dir=scratch)
     assert _bag(again) == _bag(first)

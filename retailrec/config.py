@@ -25,6 +25,13 @@ FIRST_WEEK = "2025-03-02 00:00:00"
 FIRST_WEEK_LAST_YEAR = "2024-03-03 00:00:00"
 LAST_YEAR_END = "2024-06-09 00:00:00"
 TRENDING_MIN_UNITS = 5.0
+LAST_WEEK = "2025-05-25"
+HOLDOUT_WEEK = "2025-06-01"
+# Backtest: weeks tested from FIRST_WEEK on, and the days of sales behind each decayed list.
+BACKTEST_WEEKS = 14
+BACKTEST_DAYS = 31
+# The trending list of the first tested week compares the two weeks before it.
+FIRST_TRENDING_WEEK = "2025-02-16 00:00:00"
 
 # Tag signature groups for the collaborative recommender.
 TAG_THRESHOLD = 50
@@ -49,9 +56,22 @@ ALS_BLOCKS = 16
 APPROX_RSD = 0.01
 
 
+# Product pages offer SKUs that at least this many baskets hold together.
+MIN_BASKETS_TOGETHER = 3
+
+
 @dataclass(frozen=True)
-class Window:
-    """Optional closed bounds on the order hour."""
+class Options:
+    """What a run of the recommenders may vary.
+
+    ``holdout_status_filter`` scores against fulfilled, non-cancelled hold-out
+    lines only. ``dedupe_sku`` keeps one product per SKU, the one with the
+    smallest handle, so that a SKU on several products counts once.
+    """
 
-    start: str | None = POPULARITY_START
-    end: str | None = POPULARITY_END
+    train_end: str = TRAIN_END
+    popularity_start: str | None = POPULARITY_START
+    popularity_end: str | None = POPULARITY_END
+    holdout_table: str = "holdout_lines"
+    holdout_status_filter: bool = False
+    dedupe_sku: bool = False

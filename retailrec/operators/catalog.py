@@ -64,6 +64,12 @@ def consolidate(export: DataFrame) -> DataFrame:
     )
 
 
+def one_product_per_sku(products: DataFrame) -> DataFrame:
+    """Of consolidated products with the same SKU only the one with the smallest handle."""
+    first = products.groupBy("sku").agg(F.min("handle").alias("handle"))
+    return products.join(first.select("handle"), "handle", "left_semi")
+
+
 def product_campaign(products: DataFrame) -> DataFrame:
     """First 'Campaign' tag value of each consolidated product (null when none)."""
     return products.select("handle", "sku", first_campaign("tags").alias("campaign"))

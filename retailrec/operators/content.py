@@ -123,6 +123,7 @@ def cosine_topk(
     pairs: DataFrame,
     n_candidates: int = config.N_CANDIDATES,
     candidates: DataFrame | None = None,
+    digits: int = RANK_DIGITS,
 ) -> DataFrame:
     """Per customer, the ``n_candidates`` products most similar to the profile.
 
@@ -140,7 +141,7 @@ def cosine_topk(
     per customer (see the approximate variant); the candidates and the head
     rows are then scored exactly over all of the customer's tags, so every
     reported similarity is the true cosine. By default all tag matches are
-    used.
+    used. Similarities are compared after rounding to ``digits`` places.
     """
     prof = profiles.join(users.select("customer_email").distinct(), "customer_email", "left_semi")
     counts = profile_counts(prof)
@@ -171,7 +172,7 @@ def cosine_topk(
     scored = dots.join(norms, "customer_email").join(sizes, "handle", "left").select(
         "customer_email", "handle", "sku", sim.alias("similarity")
     )
-    order = [F.round("similarity", RANK_DIGITS).desc(), F.col("sku").asc(), F.col("handle").asc()]
+    order = [F.round("similarity", digits).desc(), F.col("sku").asc(), F.col("handle").asc()]
     ranked = rank_within(scored, ["customer_email"], order, n_candidates)
     return ranked.select("customer_email", F.col("rank").cast("int").alias("rank"), "handle", "sku", "similarity")
 

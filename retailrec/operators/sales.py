@@ -170,18 +170,43 @@ def weekly_country_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def week_from(first: str) -> Column:
+    """First day of the line's week; weeks of seven days count from ``first``."""
+    start = F.to_date(F.lit(first))
+    return F.date_add(start, F.floor(F.date_diff(F.to_date("hour"), start) / 7).cast("int") * 7)
+
+
 def units_by_week(lines: DataFrame, first: str, end: str) -> DataFrame:
     """Units per country, week and SKU of fulfilled, non-cancelled lines with
     ``first <= hour < end``; weeks of seven days count from ``first``."""
-    week = F.floor(F.date_diff(F.to_date("hour"), F.to_date(F.lit(first))) / 7).cast("int")
     return (
         lines.where(is_fulfilled() & (F.col("hour") >= ntz(first)) & (F.col("hour") < ntz(end)))
         .where(F.col("shipping_country").isNotNull() & F.col("variant_sku").isNotNull())
-        .groupBy("shipping_country", F.date_add(F.to_date(F.lit(first)), week * 7).alias("week_start"), "variant_sku")
+        .groupBy("shipping_country", week_from(first).alias("week_start"), "variant_sku")
         .agg(F.sum("ordered_item_quantity").alias("units"))
     )
 
 
+def window_lines(lines: DataFrame, first: str, weeks: int, days: int) -> DataFrame:
+    """Fulfilled, non-cancelled lines once for every week whose window holds them.
+
+    The window of a week runs from ``days`` days to one hour before its start.
+    ``week_start`` names the week, ``latest`` the last order hour in its window."""
+    hours = F.timestamp_diff("MICROSECOND", ntz(first), F.col("hour")) / F.lit(3_600_000_000)
+    earliest = F.greatest(F.ceil((hours + 1) / (7 * 24)), F.lit(0)).cast("int")
+    last = F.least(F.floor((hours + days * 24) / (7 * 24)), F.lit(weeks - 1)).cast("int")
+    rows = (
+        lines.where(is_fulfilled())
+        .withColumns({"_from": earliest, "_to": last})
+        .where("_from <= _to")
+        .withColumn("_week", F.explode(F.sequence("_from", "_to")))
+        .select(*WINDOW_COLUMNS, F.date_add(F.to_date(F.lit(first)), F.col("_week") * 7).alias("week_start"))
+    )
+    # One row per week.
+    latest = F.broadcast(rows.groupBy("week_start").agg(F.max("hour").alias("latest")))
+    return rows.join(latest, "week_start")
+
+
 def weekly_lift(weekly: DataFrame, min_previous: float) -> DataFrame:
     """SKUs that sold more than in the week before, with previous_units and
     lift = units / previous_units; at least ``min_previous`` units before.

@@ -40,15 +40,15 @@ class CollabInputs:
         cls,
         spark: SparkSession,
         data_dir: str,
-        train_end: str = config.TRAIN_END,
         threshold: int = config.TAG_THRESHOLD,
+        inputs: Inputs | None = None,
     ) -> CollabInputs:
         ensure_checkpoint_dir(spark)
-        inputs = Inputs(spark, data_dir)
+        inputs = inputs or Inputs(spark, data_dir)
         # Catalogue-sized tables used by several steps: computed once, lineage cut.
         products = inputs.products().select("handle", "sku", "title", "tags").checkpoint(eager=True)
         pairs = inputs.pairs("recommender", products)
-        train = inputs.train(train_end)
+        train = inputs.train()
         holdout = inputs.holdout()
         # The training lines are aggregated once per (customer, SKU); history,
         # shared customers and both interaction tables are read from it.
@@ -205,11 +205,12 @@ def collaborative_recommender(
     k: int = config.TOP_K,
     n: int = config.N_GROUPS,
     output_dir: str | None = None,
+    inputs: Inputs | None = None,
 ) -> DataFrame:
     """The whole collaborative recommender: write both id maps, save both
     models, write the recommendation lists and the metrics table; return the
     metrics (scope, n_users, precision_at_k, recall_at_k)."""
-    ci = CollabInputs.build(spark, data_dir)
+    ci = CollabInputs.build(spark, data_dir, inputs=inputs)
     base = output_dir or out_path(spark, data_dir, "collaborative")
     lists = {}
     for scope_name, group in (("all", "ftag_id"), ("campaign_2411", "fcat_id")):

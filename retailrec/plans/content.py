@@ -32,13 +32,18 @@ class ContentInputs:
     shared: DataFrame
 
     @classmethod
-    def build(cls, spark: SparkSession, data_dir: str, train_end: str = config.TRAIN_END) -> ContentInputs:
+    def build(
+        cls, spark: SparkSession, data_dir: str, inputs: Inputs | None = None, email: str | None = None
+    ) -> ContentInputs:
+        """``email`` limits the sales on both sides to one customer's lines."""
         ensure_checkpoint_dir(spark)
-        inputs = Inputs(spark, data_dir)
+        inputs = inputs or Inputs(spark, data_dir)
         # Catalogue-sized tables read by most steps: computed once, lineage cut.
         products = inputs.products().select("handle", "sku", "title", "tags").checkpoint(eager=True)
-        train = inputs.train(train_end)
-        holdout = inputs.holdout()
+        train, holdout = inputs.train(), inputs.holdout()
+        if email is not None:
+            own = F.col("customer_email") == email
+            train, holdout = train.where(own), holdout.where(own)
         # One aggregation of the training lines gives the history and the shared customers.
         counts = sales.customer_sku_lines(train).checkpoint(eager=True)
         return cls(
@@ -63,13 +68,13 @@ class ContentInputs:
 
 def purchase_history(spark: SparkSession, data_dir: str, train_end: str = config.TRAIN_END) -> DataFrame:
     """Distinct (customer, SKU) of training purchases with line counts."""
-    return sales.purchase_history(Inputs(spark, data_dir).train(train_end))
+    return sales.purchase_history(sales.train_lines(Inputs(spark, data_dir).sales(), train_end))
 
 
 def shared_train_holdout_customers(spark: SparkSession, data_dir: str, train_end: str = config.TRAIN_END) -> DataFrame:
     """Customers buying both in training and in the hold-out week."""
     inputs = Inputs(spark, data_dir)
-    return sales.shared_customers(inputs.train(train_end), inputs.holdout())
+    return sales.shared_customers(sales.train_lines(inputs.sales(), train_end), inputs.holdout())
 
 
 def holdout_known_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +146,8 @@ def score_content(known: DataFrame, recs: DataFrame, campaign_recs: DataFrame, k
 def content_eval(spark: SparkSession, data_dir: str, k: int = config.TOP_K) -> DataFrame:
     """Content lists scored per customer, overall and for campaign 2411."""
     ci = ContentInputs.build(spark, data_dir)
-    cands = ci.candidates()
+    # Both lists are cut from the same candidates, which are scored once.
+    cands = ci.candidates().checkpoint(eager=True)
     recs = content.content_recommendations(cands, ci.history, ci.products, k)
     camp = content.content_campaign_recommendations(cands, ci.history, ci.campaigns, k)
     return score_content(ci.known_lines(), recs, camp, k)
@@ -171,11 +177,12 @@ def content_recommender(
     k: int = config.TOP_K,
     n: int = config.N_CANDIDATES,
     output_dir: str | None = None,
+    inputs: Inputs | None = None,
 ) -> DataFrame:
     """The whole content recommender: write the profile table, the
     recommendation lists per scope and the metrics table; return the metrics
     (scope, n_users, precision_at_k, recall_at_k, n_empty)."""
-    ci = ContentInputs.build(spark, data_dir)
+    ci = ContentInputs.build(spark, data_dir, inputs)
     base = output_dir or out_path(spark, data_dir, "content")
     profiles = write_table(ci.profiles().repartition("customer_email"), f"{base}/user_tag_profiles")
     cands = write_table(ci.candidates(profiles, n), f"{base}/candidates")
@@ -192,7 +199,7 @@ def customer_tag_drift(spark: SparkSession, data_dir: str, train_end: str = conf
     training tag profile: tag counts on both sides and the cosine between the
     two profiles. Customers whose hold-out week shares no tag with their
     history are the ones a content-based list cannot reach."""
-    ci = ContentInputs.build(spark, data_dir, train_end)
+    ci = ContentInputs.build(spark, data_dir, Inputs(spark, data_dir, options=config.Options(train_end=train_end)))
     holdout_history = sales.purchase_history(ci.holdout)
     return content.tag_profile_drift(
         content.tag_counts(ci.history, ci.products, ci.pairs),
@@ -206,9 +213,9 @@ def holdout_repeat_purchases(spark: SparkSession, data_dir: str, train_end: str
     week repeats earlier purchases. The content and collaborative lists drop
     bought SKUs, so this share bounds the recall they can reach."""
     ensure_checkpoint_dir(spark)
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, options=config.Options(train_end=train_end))
     holdout = inputs.holdout()
-    counts = sales.customer_sku_lines(inputs.train(train_end)).checkpoint(eager=True)
+    counts = sales.customer_sku_lines(inputs.train()).checkpoint(eager=True)
     return evaluation.repeat_purchase_share(
         holdout, sales.history_from_counts(counts), sales.shared_customers_from_counts(counts, holdout)
     )

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from retailrec import config
 from retailrec.functions.ranking import rank_within, score_key
+from retailrec.functions.time import age_days, decay, ntz
 from retailrec.operators import evaluation, popularity, sales
 from retailrec.plans.inputs import Inputs
-from retailrec.sources import ensure_checkpoint_dir, out_path, write_table
+from retailrec.sources import ensure_checkpoint_dir, out_path, stack_by_name, write_table
 
 
 def train_sales_window(
@@ -26,7 +27,7 @@ def train_sales_window(
     end: str | None = config.POPULARITY_END,
 ) -> DataFrame:
     """Fulfilled, non-cancelled sales lines within optional closed hour bounds."""
-    return Inputs(spark, data_dir).window(start, end)
+    return sales.train_sales_window(Inputs(spark, data_dir).sales(), start, end)
 
 
 def decay_scores(spark: SparkSession, data_dir: str, rate_per_day: float = config.DECAY_PER_DAY) -> DataFrame:
@@ -118,8 +119,6 @@ def popularity_eval_by_country(spark: SparkSession, data_dir: str, k: int = conf
 
 def popularity_lists(
     inputs: Inputs,
-    start: str | None = config.POPULARITY_START,
-    end: str | None = config.POPULARITY_END,
     rate_per_day: float = config.DECAY_PER_DAY,
     k: int = config.TOP_K,
     prefix: str = config.CAMPAIGN_PREFIX,
@@ -130,7 +129,7 @@ def popularity_lists(
     (country, title, SKU) are checkpointed and every list is built from them.
     """
     ensure_checkpoint_dir(inputs.spark)
-    decayed = sales.decay_scores(inputs.window(start, end), rate_per_day)
+    decayed = sales.decay_scores(inputs.window(), rate_per_day)
     sums = popularity.relevance_sums(decayed).checkpoint(eager=True)
     by_country = popularity.country_relevance_from_sums(sums)
     return {
@@ -145,12 +144,13 @@ def popularity_recommender(
     data_dir: str,
     k: int = config.TOP_K,
     output_dir: str | None = None,
+    inputs: Inputs | None = None,
 ) -> DataFrame:
     """Build the three popularity lists, write them as (group, rank, sku)
     tables, score each on the hold-out week (read with an explicit schema) and
     write the metrics table: one row per scope with the number of
     (customer, country) pairs and mean precision and recall at k."""
-    inputs = Inputs(spark, data_dir)
+    inputs = inputs or Inputs(spark, data_dir)
     base = output_dir or out_path(spark, data_dir, "popularity")
     # The hold-out week is read and counted once; the three lists are scored against it.
     ensure_checkpoint_dir(spark)
@@ -183,14 +183,17 @@ def sales_by_country_week(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _trending(lines: DataFrame, first: str, k: int, min_previous: float) -> DataFrame:
+    lift = sales.weekly_lift(sales.units_by_week(lines, first, config.TRAIN_END), min_previous)
+    order = [score_key("lift").desc(), F.col("units").desc(), F.col("variant_sku").asc()]
+    return rank_within(lift, ["shipping_country", "week_start"], order, k)
+
+
 def weekly_trending_skus(
     spark: SparkSession, data_dir: str, k: int = config.TOP_K, min_previous: float = config.TRENDING_MIN_UNITS
 ) -> DataFrame:
     """Per country and week (from Sunday), the SKUs whose units grew most over the week before."""
-    weekly = sales.units_by_week(Inputs(spark, data_dir).sales(), config.FIRST_WEEK, config.TRAIN_END)
-    lift = sales.weekly_lift(weekly, min_previous)
-    order = [score_key("lift").desc(), F.col("units").desc(), F.col("variant_sku").asc()]
-    return rank_within(lift, ["shipping_country", "week_start"], order, k).select(
+    return _trending(Inputs(spark, data_dir).sales(), config.FIRST_WEEK, k, min_previous).select(
         "shipping_country", "week_start", "rank", "variant_sku", "units", "previous_units", "lift"
     )
 
@@ -204,3 +207,62 @@ def seasonal_skus_by_country(spark: SparkSession, data_dir: str, k: int = config
     return rank_within(weekly, ["shipping_country", "week_start"], order, k).select(
         "shipping_country", F.date_add("week_start", 364).alias("week_start"), "rank", "variant_sku", "units"
     )
+
+
+def popularity_backtest(
+    spark: SparkSession, data_dir: str, k: int = config.TOP_K, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the country lists week by week, each made from earlier sales only.
+
+    Three baselines compete: decayed popularity over the last 31 days, the SKUs
+    that grew most in the week before, and the best sellers of the same week
+    last year. All weeks are computed together, with the week as a grouping
+    key. The lists and the metrics (one row per week and model) are written."""
+    ensure_checkpoint_dir(spark)
+    base = output_dir or out_path(spark, data_dir, "backtest")
+    inputs = Inputs(spark, data_dir)
+    lines = inputs.table("web_order_history").unionByName(inputs.sales())
+
+    window = sales.window_lines(lines, config.FIRST_WEEK, config.BACKTEST_WEEKS, config.BACKTEST_DAYS)
+    weight = decay(age_days(F.col("hour"), F.col("latest")), config.DECAY_PER_DAY)
+    relevance = (
+        window.dropna(subset=["shipping_country", "product_title", "variant_sku"])
+        .groupBy("week_start", "shipping_country", "product_title", "variant_sku")
+        .agg(F.sum(weight).alias("relevance"))
+    )
+    order = [score_key("relevance").desc(), F.col("product_title").asc(), F.col("variant_sku").asc()]
+    trending = _trending(lines, config.FIRST_TRENDING_WEEK, k, config.TRENDING_MIN_UNITS)
+    models = {
+        "decayed": rank_within(relevance, ["week_start", "shipping_country"], order, k),
+        "trending": trending.withColumn("week_start", F.date_add("week_start", 7)),
+        "seasonal": seasonal_skus_by_country(spark, data_dir, k),
+    }
+    columns = ["week_start", "shipping_country", "rank", F.col("variant_sku").alias("sku")]
+    lists = write_table(
+        stack_by_name([rows.select(F.lit(name).alias("model"), *columns) for name, rows in models.items()]),
+        f"{base}/lists",
+    )
+
+    tested = lines.where((F.col("hour") >= ntz(config.FIRST_WEEK)) & (F.col("hour") < ntz(config.TRAIN_END)))
+    key = ["week_start", "customer_email", "shipping_country"]
+    bought = (
+        tested.withColumn("week_start", sales.week_from(config.FIRST_WEEK))
+        .select(*key, "variant_sku")
+        .unionByName(
+            inputs.holdout().withColumn("week_start", F.lit(config.HOLDOUT_WEEK).cast("date")).select(*key, "variant_sku")
+        )
+        .dropna()
+        .groupBy(*key, F.col("variant_sku").alias("sku"))
+        .agg(F.count(F.lit(1)).alias("n_lines"))
+        .checkpoint(eager=True)
+    )
+    metrics = []
+    for name in models:
+        scored = evaluation.score_counts(
+            bought, lists.where(F.col("model") == name), key, ["week_start", "shipping_country"], k
+        )
+        metrics.append(evaluation.summarize(scored, ["week_start"], "n_pairs").withColumn("model", F.lit(name)))
+    return write_table(
+        stack_by_name(metrics).select("week_start", "model", "n_pairs", "precision_at_k", "recall_at_k"),
+        f"{base}/metrics",
+    )

@@ -9,19 +9,13 @@ from pyspark.sql import functions as F
 from retailrec import config
 from retailrec.operators import profiling, sales, subscribers, vectors
 from retailrec.plans.inputs import Inputs
-from retailrec.sources import POS_TRANSACTIONS, out_path, read_parquet_files, write_table
+from retailrec.sources import POS_TRANSACTIONS, conform, out_path, read_parquet_files, write_table
 
 
 def read_store_years(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Stack the yearly till files by column name (``till_id`` is missing from
     the older file and null there), in the till-line schema."""
-    frames = read_parquet_files(spark, paths)
-    return frames.select(
-        *[
-            (F.col(f.name) if f.name in frames.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in POS_TRANSACTIONS.fields
-        ]
-    )
+    return conform(read_parquet_files(spark, paths), POS_TRANSACTIONS)
 
 
 def _pos(spark: SparkSession, data_dir: str, year_files: list[str] | None) -> DataFrame:

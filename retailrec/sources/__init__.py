@@ -11,6 +11,7 @@ from retailrec.sources.sinks import (
 from retailrec.sources.tables import (
     EMBEDDINGS,
     HOLDOUT_LINES,
+    MISSING_WORDS,
     NEWSLETTER_SUBSCRIBERS,
     POS_TRANSACTIONS,
     PRODUCT_EXPORT,
@@ -18,6 +19,8 @@ from retailrec.sources.tables import (
     WEB_ORDER_LINES,
     SchemaMismatch,
     check_schema,
+    conform,
+    missing_to_null,
     read_csv_exports,
     read_parquet_files,
     read_table,
@@ -29,6 +32,7 @@ from retailrec.sources.tables import (
 __all__ = [
     "EMBEDDINGS",
     "HOLDOUT_LINES",
+    "MISSING_WORDS",
     "NEWSLETTER_SUBSCRIBERS",
     "POS_TRANSACTIONS",
     "PRODUCT_EXPORT",
@@ -36,9 +40,11 @@ __all__ = [
     "WEB_ORDER_LINES",
     "SchemaMismatch",
     "check_schema",
+    "conform",
     "dataset_dir",
     "ensure_checkpoint_dir",
     "is_complete",
+    "missing_to_null",
     "out_path",
     "output_root",
     "read_csv_exports",

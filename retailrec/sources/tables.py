@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -89,8 +90,15 @@ EMBEDDINGS = _schema(
     ("label", _I),
 )
 
+# Words that stand for a missing value in text exports.
+MISSING_WORDS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "web_order_lines": WEB_ORDER_LINES,
+    "web_order_history": WEB_ORDER_LINES,
     "holdout_lines": HOLDOUT_LINES,
     "product_export": PRODUCT_EXPORT,
     "newsletter_subscribers": NEWSLETTER_SUBSCRIBERS,
@@ -143,20 +151,33 @@ def read_csv_exports(spark: SparkSession, paths: list[str], sep: str = ",") -> D
     """Read CSV export files (header line, quoted fields with doubled quotes and
     line breaks) as text columns and stack them by name.
 
-    Each file is read on its own so that a column present in only one export
-    survives the stack. Multi-line CSV is not splittable, so convert such
-    exports to parquet once and run the jobs on the parquet copy.
+    A path may be a file or a folder of parts. Exports with the same header are
+    read by one scan; a column present in only some of them survives the stack.
+    Multi-line CSV is not splittable, so each file or part is one task: convert
+    large exports to parquet once and run the jobs on the parquet copy.
     """
-    frames = [
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("sep", sep)
-        .option("inferSchema", False)
-        .csv(p)
-        for p in paths
-    ]
-    return stack_by_name(frames)
+    text = {"header": True, "multiLine": True, "escape": '"', "sep": sep}
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        by_header.setdefault(tuple(spark.read.options(**text).csv(path).columns), []).append(path)
+    return stack_by_name(
+        [
+            spark.read.options(**text).schema(_schema(*[(name, _S) for name in header])).csv(same)
+            for header, same in by_header.items()
+        ]
+    )
+
+
+def missing_to_null(df: DataFrame) -> DataFrame:
+    """Text columns with :data:`MISSING_WORDS` as null; all other text stays as it is."""
+    return df.select(*[F.when(~F.col(c).isin(*MISSING_WORDS), F.col(c)).alias(c) for c in df.columns])
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` in its order and types; missing ones are null."""
+    return df.select(
+        *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+    )
 
 
 def read_parquet_files(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -672,3 +672,128 @@ WITH w AS ({_WEEKLY.format(table='web_order_history', first="TIMESTAMP '2024-03-
 SELECT shipping_country, week_start + 364 AS week_start, CAST(row_number() OVER (PARTITION BY shipping_country, week_start
     ORDER BY units DESC, variant_sku) AS INT) AS rank, variant_sku, units
 FROM w WHERE units > 0 QUALIFY rank <= 9"""
+
+REFERENCE_SQL["bought_together_skus"] = """
+WITH l AS (
+  SELECT DISTINCT 'online' AS channel, order_name AS basket, variant_sku AS sku FROM web_order_lines
+  WHERE fulfillment_status = 'fulfilled' AND cancelled = 'No' AND variant_sku IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'store', sales_header_pos_id, variant_sku FROM pos_transactions
+  WHERE return_code IS NULL AND flag_canceled = 0 AND variant_sku IS NOT NULL
+),
+s AS (SELECT sku, count(*) AS n FROM l GROUP BY sku),
+p AS (
+  SELECT a.sku, b.sku AS other_sku, count(*) AS n_together
+  FROM l a JOIN l b ON a.channel = b.channel AND a.basket = b.basket AND a.sku != b.sku
+  GROUP BY ALL HAVING count(*) >= 3
+),
+scored AS (
+  SELECT p.*, n_together / sqrt(x.n::DOUBLE * y.n) AS score
+  FROM p JOIN s x ON x.sku = p.sku JOIN s y ON y.sku = p.other_sku
+)
+SELECT sku, row_number() OVER (PARTITION BY sku ORDER BY round(score, 9) DESC, n_together DESC, other_sku)::INT AS rank,
+  other_sku, n_together, score
+FROM scored QUALIFY rank <= 9"""
+
+_STACKED = "(SELECT * FROM web_order_history UNION ALL SELECT * FROM web_order_lines)"
+
+REFERENCE_SQL["popularity_backtest"] = f"""
+WITH sold AS {_STACKED},
+weeks AS (SELECT DATE '2025-03-02' + 7 * i::INT AS t FROM range(14) r(i)),
+win AS (
+  SELECT t, s.* FROM weeks JOIN sold s ON s.hour >= t - INTERVAL 31 DAY AND s.hour <= t - INTERVAL 1 HOUR
+  WHERE fulfillment_status = 'fulfilled' AND cancelled = 'No'
+),
+rel AS (
+  SELECT t, shipping_country, product_title, variant_sku,
+    sum(exp(-0.3 * (epoch_us(latest) - epoch_us(hour)) / 86400e6)) AS relevance
+  FROM win JOIN (SELECT t, max(hour) AS latest FROM win GROUP BY t) USING (t)
+  WHERE shipping_country IS NOT NULL AND product_title IS NOT NULL AND variant_sku IS NOT NULL GROUP BY ALL
+),
+units AS ({_WEEKLY.format(table="sold", first="TIMESTAMP '2025-02-16'", end="TIMESTAMP '2025-06-01'")}),
+last_year AS ({_WEEKLY.format(table="web_order_history", first="TIMESTAMP '2024-03-03'", end="TIMESTAMP '2024-06-09'")}),
+lists AS (
+  SELECT 'decayed' AS model, t, shipping_country, variant_sku FROM rel
+  QUALIFY row_number() OVER (PARTITION BY t, shipping_country
+    ORDER BY round(relevance, 9) DESC, product_title, variant_sku) <= 9
+  UNION ALL
+  SELECT 'trending', c.week_start + 7, c.shipping_country, c.variant_sku
+  FROM units c JOIN units p ON p.shipping_country = c.shipping_country AND p.variant_sku = c.variant_sku
+    AND p.week_start = c.week_start - 7
+  WHERE p.units >= 5 AND c.units > p.units
+  QUALIFY row_number() OVER (PARTITION BY c.shipping_country, c.week_start
+    ORDER BY round(c.units / p.units, 9) DESC, c.units DESC, c.variant_sku) <= 9
+  UNION ALL
+  SELECT 'seasonal', week_start + 364, shipping_country, variant_sku FROM last_year WHERE units > 0
+  QUALIFY row_number() OVER (PARTITION BY shipping_country, week_start ORDER BY units DESC, variant_sku) <= 9
+),
+bought AS (
+  SELECT t, customer_email, shipping_country, variant_sku FROM weeks
+  JOIN sold ON hour >= t AND hour < t + INTERVAL 7 DAY AND hour < TIMESTAMP '2025-06-01'
+  UNION ALL SELECT DATE '2025-06-01', customer_email, shipping_country, variant_sku FROM holdout_lines
+),
+lines AS (SELECT * FROM bought
+  WHERE customer_email IS NOT NULL AND shipping_country IS NOT NULL AND variant_sku IS NOT NULL),
+pairs AS (SELECT t, customer_email, shipping_country, count(*) AS n FROM lines GROUP BY ALL),
+hits AS (
+  SELECT model, t, customer_email, shipping_country, count(DISTINCT variant_sku) AS hits
+  FROM lines JOIN lists USING (t, shipping_country, variant_sku) GROUP BY ALL
+),
+sizes AS (SELECT model, t, shipping_country, count(*) AS size FROM lists GROUP BY ALL)
+SELECT t AS week_start, model, count(*) AS n_pairs, avg(coalesce(hits / least(9, size), 0)) AS precision_at_k,
+  avg(coalesce(hits, 0) / n) AS recall_at_k
+FROM pairs CROSS JOIN (SELECT unnest(['decayed', 'trending', 'seasonal']) AS model)
+LEFT JOIN hits USING (model, t, customer_email, shipping_country) LEFT JOIN sizes USING (model, t, shipping_country)
+GROUP BY ALL"""
+
+
+def _address(x: str) -> str:
+    return f"nullif(lower({_strip(x)}), '')"
+
+
+REFERENCE_SQL["newsletter_recommendations"] = f"""
+WITH {TOP_COUNTRY_CTE},
+{PRODUCTS_CTE},
+{PAIRS_CTE},
+{_SUBS},
+{_TRAIN},
+readers AS (
+  SELECT n.email, n.country, coalesce(n.locale_language, r.language, c.language) AS language
+  FROM (
+    SELECT * REPLACE ({_address("email")} AS email) FROM newsletter_subscribers
+    WHERE {_address("email")} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {_address("email")} ORDER BY created_at DESC, customer_id DESC) = 1
+  ) n LEFT JOIN region_mode r ON n.state_region = r.area LEFT JOIN country_mode c ON n.country = c.area
+  WHERE n.accepts_email_marketing = 'yes' AND n.country IS NOT NULL
+    AND coalesce(n.locale_language, r.language, c.language) IS NOT NULL
+),
+hist AS (SELECT DISTINCT {_address("customer_email")} AS email, variant_sku AS sku FROM train
+         WHERE {_address("customer_email")} IS NOT NULL AND variant_sku IS NOT NULL),
+tags AS (SELECT email, tag, count(*) AS c FROM hist JOIN pairs USING (sku) GROUP BY email, tag),
+norms AS (SELECT email, sqrt(sum(c * c)) AS norm FROM tags GROUP BY email),
+dots AS (SELECT email, handle, sum(c) AS dot FROM tags JOIN pairs USING (tag) GROUP BY email, handle),
+sizes AS (SELECT handle, count(*) AS size FROM pairs GROUP BY handle),
+nearest AS (
+  SELECT email, handle, sku, row_number() OVER (PARTITION BY email
+    ORDER BY round(coalesce(dot / norm / sqrt(size), 0), 9) DESC, sku, handle) AS nearness
+  FROM (SELECT * FROM norms SEMI JOIN readers USING (email)) CROSS JOIN products
+  LEFT JOIN dots USING (email, handle) LEFT JOIN sizes USING (handle)
+  QUALIFY nearness <= 500
+),
+own AS (SELECT email, sku, row_number() OVER (PARTITION BY email ORDER BY nearness) AS rank
+        FROM nearest ANTI JOIN hist USING (email, sku) QUALIFY rank <= 9),
+everywhere AS (
+  SELECT variant_sku AS sku, row_number() OVER (ORDER BY round(sum(decay_score), 9) DESC, variant_sku) AS rank
+  FROM dec WHERE variant_sku IS NOT NULL GROUP BY variant_sku QUALIFY rank <= 9
+),
+offers AS (
+  SELECT email, sku, rank AS place, 1 AS tier, 'content' AS source FROM own
+  UNION ALL SELECT email, variant_sku, rank, 2, 'country' FROM readers JOIN top ON country = shipping_country
+  UNION ALL SELECT email, sku, rank, 3, 'global' FROM readers CROSS JOIN everywhere
+),
+best AS (
+  SELECT * FROM offers ANTI JOIN hist USING (email, sku)
+  QUALIFY row_number() OVER (PARTITION BY email, sku ORDER BY tier, place) = 1
+)
+SELECT email, language, row_number() OVER (PARTITION BY email ORDER BY tier, place, sku)::INT AS rank, sku, source
+FROM best JOIN readers USING (email) QUALIFY rank <= 9"""

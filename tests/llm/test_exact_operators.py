@@ -108,6 +108,21 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_edited_copies_meet_their_original(spark):
+    # Invented text: each copy is similar enough to the original, but not to the other copies.
+    rng = random.Random(4)
+    original = [f"w{i}" for i in range(400)]
+    texts = [original]
+    for i in range(300):
+        copy = list(original)
+        for k in range(7):
+            copy[rng.randrange(k * 57 + 5, k * 57 + 52)] = f"edit{i}x{k}"
+        texts.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(docs)
+    assert {(r["class_id"], r["class_size"]) for r in found.collect()} == {(0, 301)}
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7), (None, 3), (1, 0)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

@@ -1,6 +1,7 @@
 """Find credentials in texts and drop the false alarms with a random forest.
 
-Every long run of key-like characters is a candidate. The forest judges it by
+Every long run of key-like characters is a candidate, and so is every value,
+however short, that is assigned to the name of a credential. The forest judges it by
 its length, its changes between kinds of characters, how much of it consists of
 dictionary words, whether it is part of a path, and by the words before it.
 """
@@ -18,7 +19,11 @@ from retailrec.llm.scratch import stored
 MIN_LENGTH = 16
 VALUE = rf"[A-Za-z0-9+/_\-]{{{MIN_LENGTH},}}={{0,2}}"
 # Names that credentials are assigned to.
-SECRET_NAMES = r"(?i)token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential"
+SECRET_NAMES = r"(?i)token|secret|passw|pwd|api.?key|access.?key|private.?key|auth(?!or(?!i))|bearer|credential"
+# Such a name up to the sign that assigns a value, and the value: in quotes, or up to the word's closing marks.
+NAME = rf"(?:{SECRET_NAMES})[\w.\-]*[\"'`\]]*"
+QUOTED = rf"{NAME}\s?[:=]+>?\s?([\"'`])(\S+?)\1"
+PLAIN = rf"{NAME}\s?[:=]+>?\s?([^\s\"'`:=>]\S*?)[\"'`,;.)\]}}]*$"
 # Words that appear in identifiers, paths and placeholders but not in random keys.
 DICTIONARY = (
     "about", "account", "admin", "and", "build", "change", "class", "client", "config", "content", "create", "data",
@@ -33,12 +38,30 @@ FEATURES = (
 )
 
 
+def _named(before: Column, word: Column) -> Column:
+    """``word`` with the credential name that the words before it end in, if any."""
+    return F.concat_ws(" ", F.regexp_extract(before, rf"{NAME}\s?[:=]*>?$", 0), word)
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """All candidates: doc_id, place (word number from 0), value, word (the
     whole word around the value) and before (the two words before it)."""
-    words = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+").alias("words"))
+    text = F.coalesce("text", F.lit(""))
+    words = docs.select(
+        "doc_id", F.split(text, r"[\x20\x09-\x0D]+").alias("words"), text.rlike(SECRET_NAMES).alias("names")
+    )
+
+    def before(i: Column) -> Column:
+        return F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1))
+
+    def is_assigned(word: Column, i: Column) -> Column:
+        near = word.rlike("[:=]") | F.get("words", i - 1).rlike("[:=]>?$")
+        return F.col("names") & near & (_named(before(i), word).rlike(QUOTED) | _named(before(i), word).rlike(PLAIN))
+
     long_words = F.filter(
-        F.transform("words", lambda w, i: F.when((F.length(w) >= MIN_LENGTH) & w.rlike(VALUE), i)),
+        F.transform(
+            "words", lambda w, i: F.when(((F.length(w) >= MIN_LENGTH) & w.rlike(VALUE)) | is_assigned(w, i), i)
+        ),
         lambda i: i.isNotNull(),
     )
     found = words.withColumn("places", long_words).select(
@@ -49,14 +72,19 @@ def candidates(docs: DataFrame) -> DataFrame:
                 lambda i: F.struct(
                     i.alias("place"),
                     F.get("words", i).alias("word"),
-                    F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before"),
+                    before(i).alias("before"),
                 ),
             )
         ).alias("found"),
     )
-    values = found.where("found is not null").select(
-        "doc_id", "found.*", F.explode(F.regexp_extract_all("found.word", F.lit(VALUE), F.lit(0))).alias("value")
+    named = _named(F.col("found.before"), F.col("found.word"))
+    values = F.array_union(
+        F.regexp_extract_all("found.word", F.lit(VALUE), F.lit(0)),
+        F.array_union(
+            F.regexp_extract_all(named, F.lit(QUOTED), F.lit(2)), F.regexp_extract_all(named, F.lit(PLAIN), F.lit(1))
+        ),
     )
+    values = found.where("found is not null").select("doc_id", "found.*", F.explode(values).alias("value"))
     return values.select("doc_id", "place", "value", "word", "before")
 
 
@@ -86,13 +114,20 @@ def with_features(found: DataFrame) -> DataFrame:
 
 def label_by_assignment(found: DataFrame) -> DataFrame:
     """Labelled findings for a corpus that has none: a value assigned to the
-    name of a credential is one, unless dictionary words fill half of it.
+    name of a credential is one, unless dictionary words fill half of it. Other
+    than long keys, a password may hold such words if it has more than letters,
+    but code and variables in its place are none.
 
-    For every second finding the neighbouring words are hidden, so that the
-    forest also learns what credentials look like on their own.
+    For every second long key the neighbouring words are hidden, so that the
+    forest also learns what keys look like on their own. Passwords are known by
+    those words only.
     """
-    secret = (F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("dictionary") < 0.5)
-    hidden = F.pmod(F.xxhash64("value", "doc_id"), F.lit(2)) == 0
+    value, key = F.col("value"), F.col("value").rlike(f"^{VALUE}$")
+    mixed = value.rlike("[A-Za-z]") & value.rlike("[^A-Za-z]")
+    password = ~key & (mixed | (F.col("quoted") == 1)) & ~value.rlike(r"^[$%<{(\[]|^\*+$|\w\(")
+    unlike_words = F.col("dictionary") < 0.5
+    secret = (F.col("named") == 1) & (F.col("assigned") == 1) & ((key & unlike_words) | (password & (mixed | unlike_words)))
+    hidden = key & (F.pmod(F.xxhash64("value", "doc_id"), F.lit(2)) == 0)
     labelled = found.withColumn("label", secret.cast("double"))
     return labelled.withColumns(
         {name: F.when(hidden, 0.0).otherwise(F.col(name)) for name in ("named", "assigned", "quoted")}
@@ -139,13 +174,22 @@ def scan_secrets(
 
 def redact(docs: DataFrame, found: DataFrame, mark: str = "<secret>") -> DataFrame:
     """``docs`` with every secret of ``found`` replaced by ``mark`` in the text
-    of the document it was found in. Columns and rows stay as they are."""
+    of the document it was found in; values shorter than a key only where they
+    are not part of a longer word. Columns and rows stay as they are."""
     secrets = stored(
         found.where("secret and doc_id is not null")
         .groupBy(F.col("doc_id").alias("secret_doc"))
         .agg(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False).alias("secrets"))
     )
-    clean = F.aggregate("secrets", F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(mark)))
+
+    def without(text: Column, secret: Column) -> Column:
+        literal = F.regexp_replace(secret["value"], r"(\p{Punct})", r"\\$1")
+        alone = F.concat(F.lit("(?<![A-Za-z0-9])"), literal, F.lit("(?![A-Za-z0-9])"))
+        return F.when(secret["n"] >= MIN_LENGTH, F.replace(text, secret["value"], F.lit(mark))).otherwise(
+            F.regexp_replace(text, alone, F.lit(mark))
+        )
+
+    clean = F.aggregate("secrets", F.col("text"), without)
     return docs.join(secrets, F.col("doc_id") == F.col("secret_doc"), "left").select(
         *[F.when(F.col("secrets").isNull(), F.col("text")).otherwise(clean).alias("text") if c == "text" else docs[c]
           for c in docs.columns]

@@ -180,3 +180,22 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[3] == 'some text token = "<secret>" and more words'
     assert all(clean[i] == t for i, t in rows[40:])
     assert secret_scan.scan_secrets(docs.limit(0)).count() == 0
+
+
+def test_short_passwords_are_found_and_redacted(spark):
+    # Invented passwords and keys, and harmless values beside them.
+    rng = random.Random(2)
+    rows = [(i, f'token = "{rng.getrandbits(160):040x}" and more') for i in range(40)]
+    rows += [(50 + i, f"see internationalizationhandler in /home/user/example/config{i}") for i in range(40)]
+    secrets = ["Blue-hunter7", "p@ss.w0rd!", "a#1$b.2!c@3&d*4%e", "Tr0ub4dor&3"]
+    forms = ['password = "{}" and more', "login with pwd={} now", '{{"password":"{}","user":"x"}}', "DB_PASSWORD: '{}',"]
+    places = [(form, secret) for form in forms for secret in secrets]
+    rows += [(100 + i, form.format(secret)) for i, (form, secret) in enumerate(places)]
+    harmless = ["author: J.Smith wrote it", "password = ${DB_PASSWORD} here", "the token: here it is", "size = a#1"]
+    rows += [(200 + i, text) for i, text in enumerate(harmless)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = secret_scan.scan_secrets(docs)
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redact(docs, found).collect()}
+    for i, (form, secret) in enumerate(places):
+        assert clean[100 + i] == form.format("<secret>")
+    assert [clean[200 + i] for i in range(4)] == harmless

@@ -128,14 +128,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, sample:
     vec_id and score, the exact distance in double precision; ties go to the
     smaller vec_id. Rows with the query's own vec_id are no candidates. Null,
     zero and non-finite vectors and vectors of another length take no part, nor
-    do rows without an id. The codes are centred on the mean of at most
+    do rows without an id. Repeated rows count once. The codes are centred on the mean of at most
     ``sample`` vectors; every vector is indexed. Queries are worked through in
     blocks of BLOCK, each compared with all vectors in one pass whose tasks
-    keep k rows per query, so no vector is shuffled. An empty table gives an
+    keep k rows per query, so no vector is shuffled for a search. An empty table gives an
     empty result; other columns are ignored.
     """
     spark = vectors.sparkSession
-    good = usable(vectors).where("vec_id is not null")
+    # A repeated row would take several of the k places that a task keeps.
+    good = stored(usable(vectors).where("vec_id is not null").distinct())
     rows = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).agg(
         F.max(F.size("vector")).alias("size"), F.count(F.lit(1)).alias("n")
     ).first()
@@ -149,7 +150,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, sample:
         index = stored(
             good.mapInArrow(_index(centre, turn), "vec_id long, vector array<double>, code binary, norm double, match double")
         )
-        asked = stored(usable(queries).where("vec_id is not null").where(F.size("vector") == size))
+        asked = stored(usable(queries).where("vec_id is not null").where(F.size("vector") == size).distinct())
         blocks = -(-asked.count() // BLOCK)
         for block in range(blocks):
             part = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect()

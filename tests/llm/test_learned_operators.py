@@ -91,3 +91,10 @@ def test_nearest_vectors_against_brute_force(spark):
         hits, total = hits + len(set(order) & set(mine["vec_id"])), total + 10
     assert hits / total >= 0.98 and len(found) == total
     assert vector_search.nearest_vectors(vectors.limit(0), vectors).count() == 0
+
+
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.1])] * 12 + [(i, [1.0, float(i)]) for i in range(2, 8)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = vector_search.nearest_vectors(vectors, vectors.where("vec_id = 0"), k=5).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 2, 3, 4, 5]

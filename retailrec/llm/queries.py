@@ -11,8 +11,11 @@ from retailrec.llm import (
     language_model,
     mixing,
     near_duplicates,
+    periodicity,
     repeats,
+    resampling,
     secret_scan,
+    similarity_join,
     toxicity,
     vector_search,
 )
@@ -87,3 +90,33 @@ def credential_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "place", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score"
     )
+
+
+def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Component of every document under links between nearly equal sets of three-word n-grams."""
+    return similarity_join.similar_components(_read(spark, sf_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Loops of every text in ``docs``: their number, the longest one (ties: the
+    first, then the shortest period) and digests of all of them and of the text
+    without the repetitions."""
+    found = periodicity.periodic_runs(docs, with_text=False)
+    ranked = F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r["start"], r["period"]))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    top = found.withColumn("top", F.array_max(ranked))
+    return top.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("top.start").alias("start"),
+        F.col("top.length").alias("length"),
+        F.col("top.period").alias("period"),
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        "collapsed_sha256",
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Importance of every document for the wording of the benchmark, and a tenth drawn by it."""
+    return resampling.resample(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "benchmark"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from retailrec import config
 from retailrec.functions.ranking import rank_within, with_positions
 from retailrec.functions.text import starts_with
+from retailrec.operators.similar_products import most_similar_products
 
 # Digits of the similarity used for ranking, so rounding noise cannot split ties.
 RANK_DIGITS = 12
@@ -110,12 +111,6 @@ def profile_counts(profiles: DataFrame) -> DataFrame:
     )
 
 
-def exact_dot_rows(counts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(customer, handle, sku, c) for every profile tag the product carries:
-    only pairs with a common tag are generated (an equi-join on the tag)."""
-    return counts.join(pairs.select("handle", "sku", "tag"), "tag").select("customer_email", "handle", "sku", "c")
-
-
 def cosine_topk(
     profiles: DataFrame,
     users: DataFrame,
@@ -127,24 +122,21 @@ def cosine_topk(
 ) -> DataFrame:
     """Per customer, the ``n_candidates`` products most similar to the profile.
 
-    Ranking: similarity descending, then sku, then handle. Products sharing a
-    tag with the profile come first; when there are fewer of them than
-    ``n_candidates``, zero-similarity products follow in (sku, handle) order.
-    Those are always among the first ``n_candidates`` products of the whole
-    catalogue in that order, so each customer is paired with that bounded head
-    only (an equi-join on the position, not a cross join). The head rows enter
-    the same per-(customer, product) sum as the tag matches with weight 0, so
-    a product in both counts once, and one aggregation and one top-k ranking
-    produce the list.
-
-    ``candidates`` (customer, handle, sku) may restrict the products scored
-    per customer (see the approximate variant); the candidates and the head
-    rows are then scored exactly over all of the customer's tags, so every
-    reported similarity is the true cosine. By default all tag matches are
-    used. Similarities are compared after rounding to ``digits`` places.
+    Ranking: similarity descending, then sku, then handle. Products that share no
+    tag with the profile have similarity 0 and fill up short lists.
+
+    By default every profile meets the whole catalogue in blocks, see
+    :func:`~retailrec.operators.similar_products.most_similar_products`.
+    ``candidates`` (customer, handle, sku) restricts the products scored per
+    customer (see the approximate variant). They are then scored exactly over all
+    of the customer's tags, together with the first ``n_candidates`` products of
+    the catalogue with weight 0. Similarities are compared after rounding to
+    ``digits`` places.
     """
     prof = profiles.join(users.select("customer_email").distinct(), "customer_email", "left_semi")
     counts = profile_counts(prof)
+    if candidates is None:
+        return most_similar_products(counts, products, pairs, n_candidates, digits)
 
     head_order = [F.col("sku").asc(), F.col("handle").asc()]
     head = products.select("handle", "sku").orderBy(*head_order).limit(n_candidates)
@@ -154,15 +146,11 @@ def cosine_topk(
     slots = with_positions(customers, F.least(F.lit(n_candidates), n_head), "_pos")
     # `head` has at most n_candidates rows.
     fillers = slots.join(F.broadcast(head), "_pos").select("customer_email", "handle", "sku")
-    if candidates is None:
-        matches = exact_dot_rows(counts, pairs)
-        zero = fillers.withColumn("c", F.lit(0).cast("long"))
-    else:
-        scored_pairs = candidates.select("customer_email", "handle", "sku").unionByName(fillers).distinct()
-        matches = scored_pairs.join(pairs.select("handle", "tag"), "handle").join(counts, ["customer_email", "tag"]).select(
-            "customer_email", "handle", "sku", "c"
-        )
-        zero = scored_pairs.withColumn("c", F.lit(0).cast("long"))
+    scored_pairs = candidates.select("customer_email", "handle", "sku").unionByName(fillers).distinct()
+    matches = scored_pairs.join(pairs.select("handle", "tag"), "handle").join(counts, ["customer_email", "tag"]).select(
+        "customer_email", "handle", "sku", "c"
+    )
+    zero = scored_pairs.withColumn("c", F.lit(0).cast("long"))
     dots = matches.unionByName(zero).groupBy("customer_email", "handle", "sku").agg(F.sum("c").alias("_s"))
     norms = counts.groupBy("customer_email").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("_unorm"))
     sizes = pairs.groupBy("handle").agg(F.count(F.lit(1)).alias("_k"))

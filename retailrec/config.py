@@ -15,6 +15,9 @@ POPULARITY_END = "2025-05-31 23:00:00"
 # the hold-out week starts at the same instant.
 TRAIN_END = "2025-06-01 00:00:00"
 
+# Recommender settings are chosen on the week that starts here.
+VALIDATION_START = "2025-05-25 00:00:00"
+
 DECAY_PER_DAY = 0.3
 TOP_K = 9
 CAMPAIGN_PREFIX = "2411"
@@ -33,6 +36,13 @@ BACKTEST_DAYS = 31
 # The trending list of the first tested week compares the two weeks before it.
 FIRST_TRENDING_WEEK = "2025-02-16 00:00:00"
 
+# Customer reach: first and last day on which a period may end.
+REACH_START = "2025-03-01"
+REACH_END = "2025-05-31"
+# Campaign uplift: months with complete sales.
+CAMPAIGN_FIRST_MONTH = "2024-03-01"
+CAMPAIGN_LAST_MONTH = "2025-05-01"
+
 # Tag signature groups for the collaborative recommender.
 TAG_THRESHOLD = 50
 HISTOGRAM_CAP = 2000

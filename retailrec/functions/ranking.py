@@ -26,6 +26,33 @@ def rank_within(
     return out
 
 
+def rank_across(df: DataFrame, group: str, order_cols: list[Column], rank_col: str = "rank") -> DataFrame:
+    """:func:`rank_within` without a cut, for groups too large for one task.
+
+    Rows are sorted across range partitions of (group, order). Every partition
+    counts its rows per group, and the counts of the partitions before it give
+    the offset. The sorted table is checkpointed, so both uses see the same rows.
+    ``order_cols`` must not leave ties.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row = F.monotonically_increasing_id()
+    ordered = (
+        df.repartitionByRange(n, F.col(group), *order_cols)
+        .sortWithinPartitions(F.col(group), *order_cols)
+        .withColumns({"_row": row, "_part": F.shiftright(row, 33)})
+        .checkpoint(eager=True)
+    )
+    # At most one row per partition and group.
+    parts = ordered.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_in")).agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    before = Window.partitionBy("_group").orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    here = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_in"))
+    rank = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int")
+    return ordered.join(parts, here).select(*df.columns, rank.alias(rank_col))
+
+
 def score_key(col: str, digits: int = 9) -> Column:
     """Score rounded for ranking, so summation order cannot change ties."""
     return F.round(F.col(col), digits)

@@ -55,6 +55,17 @@ def parse_sku(col: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), F.when(leading == "", F.lit(0)).otherwise(number.try_cast("bigint")))
 
 
+def parse_number(col: Column | str) -> Column:
+    """Exported number text -> double, by the rule of :func:`parse_sku` but with fractions."""
+    text = ustrip(F.regexp_replace(_c(col), "'", ""))
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+
+
+def email_address(col: Column | str) -> Column:
+    """Email without outer white space and in lower case; null if nothing is left."""
+    return F.nullif(F.lower(ustrip(col)), F.lit(""))
+
+
 def starts_with(col: Column | str, prefix: str) -> Column:
     """Null-safe, case-sensitive prefix test: null text gives false."""
     return F.coalesce(_c(col).startswith(prefix), F.lit(False))

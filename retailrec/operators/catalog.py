@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailrec.functions.text import first_campaign, parse_sku
+from retailrec.functions.text import first_campaign, parse_number, parse_sku
 
 # Text columns consolidated as their first non-null value in export order.
 FIRST_VALUE_COLUMNS = [
@@ -70,6 +70,38 @@ def one_product_per_sku(products: DataFrame) -> DataFrame:
     return products.join(first.select("handle"), "handle", "left_semi")
 
 
+def sku_catalog(export: DataFrame) -> DataFrame:
+    """One row per SKU of the exports with its product's title, tags and campaign.
+
+    A SKU on several handles belongs to the smallest one, so that joining sales
+    to this table never counts a line twice. Option, price and stock are the first
+    values of the rows with that handle and SKU; title and tags come from all rows
+    of the handle."""
+    rows = export.where(F.col("handle").isNotNull())
+    variants = (
+        rows.withColumn("sku", parse_sku("variant_sku"))
+        .where(F.col("sku").isNotNull())
+        .groupBy("sku", "handle")
+        .agg(*[_first_non_null(c) for c in ("option1_value", "variant_price", "variant_inventory_qty")])
+    )
+    owners = variants.groupBy("sku").agg(
+        F.count(F.lit(1)).alias("n_handles"),
+        F.min(F.struct("handle", "option1_value", "variant_price", "variant_inventory_qty")).alias("_v"),
+    )
+    products = rows.groupBy(F.col("handle").alias("_h")).agg(_first_non_null("title"), _first_non_null("tags"))
+    return owners.join(products, F.col("_v.handle") == F.col("_h")).select(
+        "sku",
+        F.col("_h").alias("handle"),
+        "n_handles",
+        "title",
+        "tags",
+        first_campaign("tags").alias("campaign"),
+        F.col("_v.option1_value").alias("option1_value"),
+        parse_number("_v.variant_price").alias("price"),
+        parse_sku("_v.variant_inventory_qty").alias("inventory_qty"),
+    )
+
+
 def product_campaign(products: DataFrame) -> DataFrame:
     """First 'Campaign' tag value of each consolidated product (null when none)."""
     return products.select("handle", "sku", first_campaign("tags").alias("campaign"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retailrec import config
 from retailrec.functions.ids import dense_index
-from retailrec.functions.ranking import rank_within, with_positions
+from retailrec.functions.ranking import rank_across, rank_within, with_positions
 from retailrec.functions.text import starts_with
 from retailrec.operators import sales
 
@@ -62,9 +62,9 @@ def group_item_popularity(train: DataFrame, signatures: DataFrame, campaigns: Da
         .groupBy("ftag_id", "fcat_id", "variant_sku", "product_title", "campaign")
         .agg(F.sum("_q").alias("quantity"))
     )
-    ranked = rank_within(
+    ranked = rank_across(
         summed,
-        ["ftag_id"],
+        "ftag_id",
         [
             F.col("quantity").desc(),
             F.col("variant_sku").asc(),
@@ -72,7 +72,6 @@ def group_item_popularity(train: DataFrame, signatures: DataFrame, campaigns: Da
             F.col("fcat_id").asc(),
             F.col("campaign").asc_nulls_first(),
         ],
-        None,
         "rank_in_group",
     )
     return ranked.select(
@@ -84,9 +83,9 @@ def campaign_item_popularity(popularity: DataFrame, prefix: str = config.CAMPAIG
     """Rows of campaign products only, re-ranked per fcat_id by quantity
     descending, then sku, then title: the candidates of campaign groups."""
     rows = popularity.where(starts_with("campaign", prefix))
-    ranked = rank_within(
+    ranked = rank_across(
         rows,
-        ["fcat_id"],
+        "fcat_id",
         [
             F.col("quantity").desc(),
             F.col("variant_sku").asc(),
@@ -94,7 +93,6 @@ def campaign_item_popularity(popularity: DataFrame, prefix: str = config.CAMPAIG
             F.col("ftag_id").asc(),
             F.col("campaign").asc(),
         ],
-        None,
         "rank_in_group",
     )
     return ranked.select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailrec import config
 from retailrec.functions.time import strict_iso_date
@@ -41,25 +42,35 @@ def column_null_counts(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def _value_text(df: DataFrame, name: str):
+    """A column's value as text that is equal exactly where the values are."""
+    kind = df.schema[name].dataType
+    # Adding zero turns -0.0 into 0.0.
+    return (_q(name) + 0.0 if isinstance(kind, (T.DoubleType, T.FloatType)) else _q(name)).cast("string")
+
+
 def column_quality(df: DataFrame) -> DataFrame:
-    """(position, column_name, data_type, n_null, n_distinct) per column."""
-    names = df.columns
-    nulls = df.agg(*[F.count_if(_q(n).isNull()).alias(f"c{i}") for i, n in enumerate(names)])
-    distinct = df.agg(*[F.count_distinct(_q(n)).alias(f"c{i}") for i, n in enumerate(names)])
-    types = df.sparkSession.createDataFrame(
-        [(i + 1, f.dataType.simpleString().lower()) for i, f in enumerate(df.schema.fields)],
-        "position int, data_type string",
+    """(position, column_name, data_type, n_null, n_distinct) per column.
+
+    Every row gives one narrow (position, value) row per column. They are counted
+    per value first, combined on the map side, and then per column, so the table is
+    read once and its rows are never copied whole."""
+    values = F.array(*[F.struct(F.lit(i + 1).alias("position"), _value_text(df, n).alias("value")) for i, n in enumerate(df.columns)])
+    counts = df.select(F.inline(values)).groupBy("position", "value").agg(F.count(F.lit(1)).alias("_n"))
+    found = counts.groupBy("position").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+    )
+    columns = df.sparkSession.createDataFrame(
+        [(i + 1, f.name, f.dataType.simpleString().lower()) for i, f in enumerate(df.schema.fields)],
+        "position int, column_name string, data_type string",
     )
+    zero = F.lit(0).cast("long")
     return (
-        _unpivot(nulls, names, "n_null")
-        .join(_unpivot(distinct, names, "n_distinct").drop("column_name"), "position")
-        .join(types, "position")
+        columns.join(found, "position", "left")
         .select(
-            F.col("position").cast("int").alias("position"),
-            "column_name",
-            "data_type",
-            F.col("n_null").cast("long").alias("n_null"),
-            F.col("n_distinct").cast("long").alias("n_distinct"),
+            "position", "column_name", "data_type",
+            F.coalesce("n_null", zero).alias("n_null"), F.coalesce("n_distinct", zero).alias("n_distinct"),
         )
         .orderBy("position")
     )

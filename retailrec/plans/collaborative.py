@@ -119,12 +119,12 @@ class TrainedScope:
     interactions: DataFrame
 
 
-def train_scope(ci: CollabInputs, group: str) -> TrainedScope:
+def train_scope(ci: CollabInputs, group: str, alpha: float = config.ALS_ALPHA) -> TrainedScope:
     """Id maps (checkpointed) and the ALS model of one group kind."""
     ensure_checkpoint_dir(ci.train.sparkSession)
     interactions = ci.interactions(group).checkpoint(eager=True)
     users, items = cf.dense_user_item_ids(interactions)
-    return TrainedScope(cf.fit_als(interactions, users, items), users, items, interactions)
+    return TrainedScope(cf.fit_als(interactions, users, items, alpha=alpha), users, items, interactions)
 
 
 def _group_recs(spark: SparkSession, data_dir: str, group: str, n: int) -> DataFrame:
@@ -143,7 +143,8 @@ def als_campaign_group_recommendations(spark: SparkSession, data_dir: str, n: in
     return _group_recs(spark, data_dir, "fcat_id", n)
 
 
-def _sku_recs(ci: CollabInputs, scope: TrainedScope, group: str, n: int, k: int) -> DataFrame:
+def sku_lists(ci: CollabInputs, scope: TrainedScope, group: str, n: int, k: int) -> DataFrame:
+    """At most k unbought SKUs per shared customer from the model's n best groups."""
     groups = cf.recommend_groups(scope.model, ci.shared, scope.users, scope.items, n).checkpoint(eager=True)
     ranked = groups.select("customer_email", F.col("rank").alias("group_rank"), "group_id")
     return cf.resolve_groups(ranked, ci.candidates(group), ci.history, k)
@@ -154,7 +155,7 @@ def als_sku_recommendations(
 ) -> DataFrame:
     """Each customer's model-ranked groups resolved to their first k unbought best sellers."""
     ci = CollabInputs.build(spark, data_dir)
-    return _sku_recs(ci, train_scope(ci, "ftag_id"), "ftag_id", n, k)
+    return sku_lists(ci, train_scope(ci, "ftag_id"), "ftag_id", n, k)
 
 
 def als_campaign_sku_recommendations(
@@ -162,40 +163,34 @@ def als_campaign_sku_recommendations(
 ) -> DataFrame:
     """Model-ranked Category groups resolved to unbought SKUs of campaign 2411."""
     ci = CollabInputs.build(spark, data_dir)
-    return _sku_recs(ci, train_scope(ci, "fcat_id"), "fcat_id", n, k)
+    return sku_lists(ci, train_scope(ci, "fcat_id"), "fcat_id", n, k)
 
 
-def score_collab(ci: CollabInputs, recs: DataFrame, campaign_recs: DataFrame, k: int = config.TOP_K) -> DataFrame:
-    """Per (scope, shared customer): hold-out hits, precision and recall at k."""
+def score_scope(ci: CollabInputs, lists: DataFrame, k: int = config.TOP_K) -> DataFrame:
+    """Per shared customer: hold-out hits, precision and recall at k of ``lists``."""
     users = ci.shared.select("customer_email")
     actual = (
         ci.holdout.where(F.col("customer_email").isNotNull() & F.col("variant_sku").isNotNull())
         .join(users, "customer_email", "left_semi")
         .select("customer_email", F.col("variant_sku").alias("sku"))
     )
-    out = []
-    for scope, lists in (("all", recs), ("campaign_2411", campaign_recs)):
-        scored = evaluation.score_lists(
-            actual,
-            lists.select("customer_email", "rank", F.col("variant_sku").alias("sku")),
-            ["customer_email"],
-            ["customer_email"],
-            k,
-            users,
-        )
-        out.append(
-            scored.select(
-                F.lit(scope).alias("scope"), "customer_email", "n_actual", "hits", "precision_at_k", "recall_at_k"
-            )
-        )
-    return out[0].unionByName(out[1])
+    ranked = lists.select("customer_email", "rank", F.col("variant_sku").alias("sku"))
+    scored = evaluation.score_lists(actual, ranked, ["customer_email"], ["customer_email"], k, users)
+    return scored.select("customer_email", "n_actual", "hits", "precision_at_k", "recall_at_k")
+
+
+def score_collab(ci: CollabInputs, recs: DataFrame, campaign_recs: DataFrame, k: int = config.TOP_K) -> DataFrame:
+    """:func:`score_scope` of both scopes: (scope, customer_email, ...)."""
+    scopes = (("all", recs), ("campaign_2411", campaign_recs))
+    both = [score_scope(ci, lists, k).select(F.lit(scope).alias("scope"), "*") for scope, lists in scopes]
+    return both[0].unionByName(both[1])
 
 
 def collaborative_eval(spark: SparkSession, data_dir: str, k: int = config.TOP_K) -> DataFrame:
     """Both ALS scopes scored per shared customer on the hold-out week."""
     ci = CollabInputs.build(spark, data_dir)
-    recs = _sku_recs(ci, train_scope(ci, "ftag_id"), "ftag_id", config.N_GROUPS, k)
-    camp = _sku_recs(ci, train_scope(ci, "fcat_id"), "fcat_id", config.N_GROUPS, k)
+    recs = sku_lists(ci, train_scope(ci, "ftag_id"), "ftag_id", config.N_GROUPS, k)
+    camp = sku_lists(ci, train_scope(ci, "fcat_id"), "fcat_id", config.N_GROUPS, k)
     return score_collab(ci, recs, camp, k)
 
 
@@ -218,7 +213,7 @@ def collaborative_recommender(
         users = write_table(scope.users, f"{base}/{scope_name}/user_ids")
         items = write_table(scope.items, f"{base}/{scope_name}/item_ids")
         scope.model.write().overwrite().save(f"{base}/{scope_name}/model")
-        recs = _sku_recs(ci, TrainedScope(scope.model, users, items, scope.interactions), group, n, k)
+        recs = sku_lists(ci, TrainedScope(scope.model, users, items, scope.interactions), group, n, k)
         lists[scope_name] = write_table(recs, f"{base}/{scope_name}/recommendations")
     scored = score_collab(ci, lists["all"], lists["campaign_2411"], k)
     metrics = evaluation.summarize(scored, ["scope"], "n_users").select(

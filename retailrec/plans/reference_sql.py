@@ -797,3 +797,74 @@ best AS (
 )
 SELECT email, language, row_number() OVER (PARTITION BY email ORDER BY tier, place, sku)::INT AS rank, sku, source
 FROM best JOIN readers USING (email) QUALIFY rank <= 9"""
+
+REFERENCE_SQL["sku_catalog"] = f"""
+WITH exported AS (SELECT *, {_SKU.replace('sku_text', 'variant_sku')} AS sku FROM product_export WHERE handle IS NOT NULL),
+owners AS (
+  SELECT sku, min(handle) AS handle, count(DISTINCT handle) AS n_handles FROM exported WHERE sku IS NOT NULL GROUP BY sku),
+texts AS (
+  SELECT handle, arg_min(title, row_seq) FILTER (WHERE title IS NOT NULL) AS title,
+    arg_min(tags, row_seq) FILTER (WHERE tags IS NOT NULL) AS tags
+  FROM exported GROUP BY handle),
+variants AS (
+  SELECT handle, sku, arg_min(option1_value, row_seq) FILTER (WHERE option1_value IS NOT NULL) AS option1_value,
+    arg_min(variant_price, row_seq) FILTER (WHERE variant_price IS NOT NULL) AS price_text,
+    arg_min(variant_inventory_qty, row_seq) FILTER (WHERE variant_inventory_qty IS NOT NULL) AS stock_text
+  FROM exported GROUP BY handle, sku),
+products AS (SELECT sku, handle, n_handles, title, tags FROM owners JOIN texts USING (handle)),
+{CAMPAIGN_CTE}
+SELECT p.sku, p.handle, n_handles, title, tags, campaign, option1_value,
+  CASE WHEN regexp_full_match({_SKU_TEXT.replace('sku_text', 'price_text')}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST({_SKU_TEXT.replace('sku_text', 'price_text')} AS DOUBLE) END AS price,
+  {_SKU.replace('sku_text', 'stock_text')} AS inventory_qty
+FROM products p JOIN variants v ON v.handle = p.handle AND v.sku = p.sku
+LEFT JOIN campaigns c ON c.handle = p.handle AND c.sku = p.sku"""
+
+REFERENCE_SQL["reorder_intervals"] = f"""
+WITH days AS (
+  SELECT DISTINCT lower({_strip('customer_email')}) AS email, variant_sku AS sku, CAST(hour AS DATE) AS day
+  FROM (SELECT customer_email, variant_sku, hour, fulfillment_status, cancelled FROM web_order_history
+        UNION ALL SELECT customer_email, variant_sku, hour, fulfillment_status, cancelled FROM web_order_lines)
+  WHERE fulfillment_status = 'fulfilled' AND cancelled = 'No' AND variant_sku IS NOT NULL AND hour < TIMESTAMP '2025-06-01'
+    AND {_strip('customer_email')} <> ''),
+intervals AS (
+  SELECT sku, lead(day) OVER (PARTITION BY email, sku ORDER BY day) AS next, coalesce(next, DATE '2025-06-01') - day AS s
+  FROM days),
+lengths AS (SELECT sku, s, count(next) AS f, count(*) AS n FROM intervals GROUP BY sku, s),
+risk AS (SELECT *, sum(n) OVER (PARTITION BY sku ORDER BY s DESC) AS r FROM lengths),
+survival AS (SELECT *, product(1 - f / r) OVER (PARTITION BY sku ORDER BY s) AS w FROM risk)
+SELECT sku, CAST(sum(f) AS BIGINT) AS n_finished, CAST(sum(n) - sum(f) AS BIGINT) AS n_unfinished,
+       1 - coalesce(arg_max(w, s) FILTER (WHERE s <= 30), 1) AS share_30, 1 - coalesce(arg_max(w, s) FILTER (WHERE s <= 90), 1) AS share_90,
+       1 - coalesce(arg_max(w, s) FILTER (WHERE s <= 180), 1) AS share_180,
+       CAST(min(s) FILTER (WHERE round(w, 9) <= 0.5) AS INTEGER) AS median_days
+FROM survival GROUP BY sku"""
+
+REFERENCE_SQL["campaign_uplift"] = f"""
+WITH skus AS ({REFERENCE_SQL["sku_catalog"]}),
+sold AS (
+  SELECT campaign, shipping_country, CAST(date_trunc('month', hour) AS DATE) AS m, ordered_item_quantity AS q
+  FROM (SELECT variant_sku, shipping_country, hour, ordered_item_quantity, fulfillment_status, cancelled FROM web_order_history
+        UNION ALL
+        SELECT variant_sku, shipping_country, hour, ordered_item_quantity, fulfillment_status, cancelled FROM web_order_lines) s
+  JOIN skus ON skus.sku = s.variant_sku
+  WHERE fulfillment_status = 'fulfilled' AND cancelled = 'No' AND shipping_country IS NOT NULL),
+months AS (
+  SELECT DISTINCT campaign, shipping_country, CAST(try_strptime('20' || campaign[1:4] || '01', '%Y%m%d') AS DATE) AS month
+  FROM sold WHERE regexp_matches(campaign, '^[0-9]{{4}}')),
+sums AS (
+  SELECT campaign, shipping_country, month,
+    (SELECT count(*) FROM sold s WHERE s.campaign = c.campaign AND s.shipping_country = c.shipping_country
+       AND s.m IN (month, month - INTERVAL 1 MONTH)) AS lines,
+    (SELECT coalesce(sum(q), 0) FROM sold s WHERE s.campaign = c.campaign AND s.shipping_country = c.shipping_country
+       AND s.m = month) AS units,
+    (SELECT coalesce(sum(q), 0) FROM sold s WHERE s.campaign = c.campaign AND s.shipping_country = c.shipping_country
+       AND s.m = month - INTERVAL 1 MONTH) AS units_before,
+    (SELECT coalesce(sum(q), 0) FROM sold s WHERE s.campaign IS NULL AND s.shipping_country = c.shipping_country
+       AND s.m = month) AS other_units,
+    (SELECT coalesce(sum(q), 0) FROM sold s WHERE s.campaign IS NULL AND s.shipping_country = c.shipping_country
+       AND s.m = month - INTERVAL 1 MONTH) AS other_units_before
+  FROM months c WHERE month BETWEEN DATE '2024-04-01' AND DATE '2025-05-01')
+SELECT campaign, shipping_country, month, units, units_before, other_units, other_units_before,
+  CASE WHEN units_before > 0 AND other_units > 0 AND other_units_before > 0
+       THEN (units / units_before) / (other_units / other_units_before) END AS uplift
+FROM sums WHERE lines > 0"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,27 @@ from pyspark.sql import functions as F
 from retailrec.llm.scratch import stored
 
 BLOCK = 256  # texts that meet one partner in a task
+MARK_WORDS = 1 << 21  # size of the bitmap of wanted texts, in words of 64 bits
+
+
+def _marks(keys: DataFrame) -> np.ndarray:
+    """Bitmap of fixed size with one bit set for every ``text_key`` in ``keys``."""
+    words = keys.groupBy(F.shiftright("text_key", 6).bitwiseAND(F.lit(MARK_WORDS - 1)).alias("word"))
+    bit = F.expr("shiftleft(1L, cast(text_key & 63 as int))")
+    found = words.agg(F.bit_or(bit).alias("bits")).toPandas()
+    marks = np.zeros(MARK_WORDS, dtype=np.int64)
+    marks[found["word"]] = found["bits"]
+    return marks
+
+
+def _marked(marks):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.asarray(batch.column("text_key"))
+            hit = (marks.value[(keys >> 6) & (MARK_WORDS - 1)] >> (keys & 63)) & 1
+            yield batch.filter(pa.array(hit.astype(bool)))
+
+    return run
 
 
 def texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
@@ -18,11 +40,16 @@ def texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 
     ``wanted`` has content, doc_id and text_key of one row that holds the text,
     ``docs`` has doc_id, text and text_key. Both sides grow with the corpus, so
-    the hint keeps this join a shuffle at every size. Texts are fetched once.
+    the hint keeps this join a shuffle at every size. A bitmap of the wanted keys
+    holds back most other texts before that; in a corpus too large for it, more
+    texts travel, and the join still decides.
     """
-    place = wanted.select("content", F.col("doc_id").alias("place"), F.col("text_key").alias("place_key")).hint("merge")
+    place = stored(wanted.select("content", F.col("doc_id").alias("place"), "text_key"))
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(place))
+    some = docs.select("doc_id", "text", "text_key").mapInArrow(_marked(marks), "doc_id long, text string, text_key long")
+    place = place.withColumnRenamed("text_key", "place_key").hint("merge")
     same = (F.col("text_key") == F.col("place_key")) & F.col("doc_id").eqNullSafe(F.col("place"))
-    found = docs.join(place, same).select("content", "text")
+    found = some.join(place, same).select("content", "text")
     return stored(found.groupBy("content").agg(F.first("text").alias("text")))
 
 

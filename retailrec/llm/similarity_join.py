@@ -3,8 +3,8 @@
 Every set is ordered from rare to frequent n-grams. Two sets that are similar
 enough share an n-gram in the first few places, the prefix, so documents only meet
 there. Three filters then rule pairs out without reading the texts: their lengths;
-the places of the shared n-gram, which bound how much can follow it; and how many
-n-grams fall into each of eight hash groups. What is left is compared in full,
+how many prefix n-grams they share and where the last one stands, which bounds what
+can follow; and how many n-grams fall into each of eight hash groups. What is left is compared in full,
 once per pair.
 
 A family of copies would give pairs in the square of its size. So every document
@@ -132,27 +132,25 @@ def _alike(percent: int):
 
 
 def _possible(percent: int) -> Column:
-    """Whether two documents that share a prefix n-gram can be similar enough,
-    if it is the first one they share."""
+    """Whether the sizes and the hash groups of two sets allow the similarity."""
     size, other = F.col("size"), F.col("other_size")
-    both = size + other
     lengths = 100 * F.least(size, other) >= percent * F.greatest(size, other)
-    overlap = F.least(size - F.col("place"), other - F.col("other_place"))
-    places = (100 + percent) * overlap >= percent * both
     apart = None
     for group in range(GROUPS):
         # Tallies are kept modulo 256, so the difference is taken around the circle.
         one, two = (F.shiftright(c, 8 * group).bitwiseAND(F.lit(255)) for c in ("tallies", "other_tallies"))
         gap = F.least(F.abs(one - two), 256 - F.abs(one - two))
         apart = gap if apart is None else apart + gap
-    return lengths & places & ((100 + percent) * apart <= (100 - percent) * both)
+    return lengths & ((100 + percent) * apart <= (100 - percent) * (size + other))
 
 
-def _candidates(met: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that may be similar enough, with the number of prefix
-    n-grams that brought them together."""
-    possible = met.where(F.col("content") != F.col("other")).where(_possible(percent))
-    return possible.groupBy(F.col("content").alias("a"), F.col("other").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+def _with_centres(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a member (a) and the centre (b) of one of its n-grams, with the
+    number of n-grams that brought them together."""
+    overlap = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    near = (100 + percent) * overlap >= percent * (F.col("size") + F.col("other_size"))
+    met = shared.where(F.col("content") != F.col("other")).where(near & _possible(percent))
+    return met.groupBy(F.col("content").alias("a"), F.col("other").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
 
 
 def _once(pairs: DataFrame) -> DataFrame:
@@ -171,25 +169,37 @@ def _as_other(members: DataFrame, *columns: str) -> DataFrame:
 
 
 def _still_apart(shared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Candidates among documents that share a prefix n-gram but no component.
+    """Pairs (a, b) of different components that may be similar enough.
 
     Most members of an n-gram are in its centre's component, so only the others
-    look for partners."""
-    named = components.select(F.col("node"), "component")
+    look for partners. Every pair meets once for each prefix n-gram it shares.
+    Where the last of them stands bounds the overlap: those shared so far, and at
+    most everything behind it in the shorter rest.
+    """
     placed = (
-        shared.join(named, F.col("content") == F.col("node"), "left")
+        shared.join(components, F.col("content") == F.col("node"), "left")
         .withColumn("component", F.coalesce("component", "content"))
-        .select("shingle", "content", "size", "tallies", "place", "component", "other")
+        .drop("node")
     )
-    centre = named.select(F.col("node").alias("centre"), F.col("component").alias("main"))
+    centre = components.select(F.col("node").alias("centre"), F.col("component").alias("main"))
     placed = stored(
         placed.join(centre, F.col("other") == F.col("centre"), "left")
-        .withColumn("main", F.coalesce("main", "other"))
-        .drop("other", "centre")
+        .withColumn("outside", F.col("component") != F.coalesce("main", "other"))
+        .select("shingle", "content", "size", "tallies", "place", "component", "outside")
+    )
+    met = (
+        placed.where("outside")
+        .join(_as_other(placed, "size", "tallies", "place", "component", "outside"), "shingle")
+        .where("component != other_component and (content > other or not other_outside)")
+        .where(_possible(percent))
+    )
+    behind = F.least(F.min(F.col("size") - F.col("place")), F.min(F.col("other_size") - F.col("other_place"))) - 1
+    return (
+        met.groupBy(F.greatest("content", "other").alias("a"), F.least("content", "other").alias("b"))
+        .agg((F.count(F.lit(1)) + behind).alias("overlap"), F.first(F.col("size") + F.col("other_size")).alias("both"))
+        .where((100 + percent) * F.col("overlap") >= percent * F.col("both"))
+        .select("a", "b")
     )
-    outside = placed.where("component != main").drop("main")
-    met = outside.join(_as_other(placed, "size", "tallies", "place", "component"), "shingle")
-    return _candidates(met.where("component != other_component"), percent)
 
 
 def _ends(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -222,17 +232,19 @@ def similar_components(docs: DataFrame, percent: int = PERCENT, shingle: int = S
         )
     )
     sets = stored(signed.where("content is not null").dropDuplicates(["content"]))
-    entries = sets.select("content", "size", "tallies", F.posexplode("prefix").alias("place", "shingle"))
+    # Most prefix n-grams belong to one set only; these narrow rows sort them out.
+    entries = sets.select("content", F.posexplode("prefix").alias("place", "shingle"))
+    repeated = entries.groupBy("shingle").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+    entries = entries.join(repeated.where("low != high").select("shingle"), "shingle")
+    entries = stored(entries.join(sets.select("content", "size", "tallies"), "content"))
     centres = (
         entries.groupBy("shingle")
-        .agg(F.min(F.struct("place", "content", "size", "tallies")).alias("first"), F.max("content").alias("high"),
-             F.min("content").alias("low"))
-        .where("low != high")
+        .agg(F.min(F.struct("place", "content", "size", "tallies")).alias("first"))
         .select("shingle", "first.*")
     )
     shared = stored(entries.join(_as_other(centres, "size", "tallies", "place"), "shingle"))
     best = (
-        _candidates(shared, percent)
+        _with_centres(shared, percent)
         .groupBy("a")
         .agg(F.max(F.struct("shared", "b")).alias("best"))
         .select("a", F.col("best.b").alias("b"))
@@ -240,7 +252,7 @@ def similar_components(docs: DataFrame, percent: int = PERCENT, shingle: int = S
     best = stored(_once(best))
     describe, alike = _describe(shingle), _alike(percent)
     links = alike_pairs(best, texts_of(_ends(best, sets), docs), describe, alike)
-    rest = _once(_still_apart(shared, connected_components(links), percent))
+    rest = _still_apart(shared, connected_components(links), percent)
     tried = best.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
     same = (F.least("a", "b") == F.col("low")) & (F.greatest("a", "b") == F.col("high"))
     rest = stored(rest.join(tried, same, "left_anti"))

@@ -172,14 +172,21 @@ def scan_secrets(
     return scored.select("doc_id", "place", "value", "score", (F.col("score") >= 0.5).alias("secret"))
 
 
-def redact(docs: DataFrame, found: DataFrame, mark: str = "<secret>") -> DataFrame:
+def redact(docs: DataFrame, found: DataFrame, key: Column | None = None, mark: str = "<secret>") -> DataFrame:
     """``docs`` with every secret of ``found`` replaced by ``mark`` in the text
     of the document it was found in; values shorter than a key only where they
-    are not part of a longer word. Columns and rows stay as they are."""
+    are not part of a longer word. Columns and rows stay as they are.
+
+    ``key`` tells which ``doc_id`` of ``found`` a document has; by default its own
+    doc_id, where null matches null. Rows that share it are redacted alike. Null
+    texts stay null, and other columns may have any name."""
+    name = "_" * (1 + max(map(len, docs.columns)))
+    value = F.struct(F.length("value").alias("n"), "value")
     secrets = stored(
-        found.where("secret and doc_id is not null")
-        .groupBy(F.col("doc_id").alias("secret_doc"))
-        .agg(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False).alias("secrets"))
+        found.where("secret")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set(value), asc=False).alias("values"))
+        .select(F.struct("doc_id", "values").alias(name))
     )
 
     def without(text: Column, secret: Column) -> Column:
@@ -189,8 +196,9 @@ def redact(docs: DataFrame, found: DataFrame, mark: str = "<secret>") -> DataFra
             F.regexp_replace(text, alone, F.lit(mark))
         )
 
-    clean = F.aggregate("secrets", F.col("text"), without)
-    return docs.join(secrets, F.col("doc_id") == F.col("secret_doc"), "left").select(
-        *[F.when(F.col("secrets").isNull(), F.col("text")).otherwise(clean).alias("text") if c == "text" else docs[c]
+    clean = F.aggregate(f"{name}.values", F.col("text"), without)
+    here = (docs["doc_id"] if key is None else key).eqNullSafe(F.col(f"{name}.doc_id"))
+    return docs.join(secrets, here, "left").select(
+        *[F.when(F.col(name).isNull(), F.col("text")).otherwise(clean).alias("text") if c == "text" else docs[f"`{c}`"]
           for c in docs.columns]
     )

@@ -32,7 +32,7 @@ def rank_across(df: DataFrame, group: str, order_cols: list[Column], rank_col: s
     Rows are sorted across range partitions of (group, order). Every partition
     counts its rows per group, and the counts of the partitions before it give
     the offset. The sorted table is checkpointed, so both uses see the same rows.
-    ``order_cols`` must not leave ties.
+    ``order_cols`` must not leave ties. An existing ``rank_col`` is replaced.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row = F.monotonically_increasing_id()
@@ -50,7 +50,7 @@ def rank_across(df: DataFrame, group: str, order_cols: list[Column], rank_col: s
     parts = parts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     here = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_in"))
     rank = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int")
-    return ordered.join(parts, here).select(*df.columns, rank.alias(rank_col))
+    return ordered.join(parts, here).select(*(c for c in df.columns if c != rank_col), rank.alias(rank_col))
 
 
 def score_key(col: str, digits: int = 9) -> Column:

@@ -33,11 +33,13 @@ _FOLD[0x41:0x5B] = np.arange(0x61, 0x7B)
 
 @dataclass
 class LanguageModel:
-    """Landmark presence vectors (scaled), ridge weights and the label of each column."""
+    """Landmark presence vectors (scaled), ridge weights, the label of each column
+    and the column of the label with the most training pieces."""
 
     landmarks: np.ndarray
     weights: np.ndarray
     labels: list[str]
+    usual: int
 
 
 def presence(data: np.ndarray, offsets: np.ndarray, piece: int = PIECE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -96,15 +98,24 @@ def fit(texts: list[str], labels: list[str], n_landmarks: int = 128, ridge: floa
     target = np.where(codes[:, None] == np.arange(len(names)), 1.0, -1.0)
     gram = (features * weight[:, None]).T @ features + ridge * np.eye(features.shape[1])
     solved = np.linalg.solve(gram, (features * weight[:, None]).T @ target)
-    return LanguageModel(landmarks.astype(np.float32), (root @ solved).astype(np.float32), names)
+    return LanguageModel(landmarks.astype(np.float32), (root @ solved).astype(np.float32), names, int(share.argmax()))
 
 
 def training_sample(docs: DataFrame, per_language: int, piece: int = PIECE) -> list:
-    """Up to ``per_language`` pieces of text for each label, at most one per document."""
+    """Up to ``per_language`` pieces of text for each label, at most one per document.
+
+    Labels are counted first, so that of a frequent one only the rows with small
+    keys, about four times the sample, are ranked together."""
     order = Window.partitionBy("lang").orderBy("key", "doc_id")
+    labelled = docs.where(F.col("lang").isNotNull())
+    counts = labelled.groupBy("lang").count().where(F.col("count") > 4 * per_language).collect()
+    share = {r["lang"]: 4 * per_language / r["count"] for r in counts}
+    limits = [F.lit(x) for lang, part in share.items() for x in (lang, int((part - 0.5) * 2**64))]
+    small = F.coalesce(F.col("key") < F.try_element_at(F.create_map(*limits), "lang"), F.lit(True)) if limits else F.lit(True)
     chosen = (
-        docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+        labelled.where(F.col("text").isNotNull())
         .select("doc_id", "lang", F.xxhash64(F.lit(5), "doc_id").alias("key"), F.col("text"))
+        .where(small)
         .withColumn("room", F.greatest(F.length("text") - piece, F.lit(0)) + 1)
         .withColumn("text", F.substring("text", (F.pmod("key", "room") + 1).cast("int"), F.lit(piece)))
         .where(F.col("text").rlike(r"\p{L}"))
@@ -127,15 +138,16 @@ def _score(model: LanguageModel | None, unknown: str):
                     np.add.at(total, rows, (kernel @ model.weights) * found.sum(axis=1, keepdims=True))
                 ascii_letter = (_FOLD[data] != 0x20) & (data < 0x80)
                 letters = np.diff(np.concatenate([[0], np.cumsum(ascii_letter)])[offsets])
-                weights = np.abs(total).sum(axis=1)
-                for row in np.flatnonzero(letters == 0):
-                    if not any(map(str.isalpha, column[int(first + row)].as_py() or "")):
-                        weights[row] = 0
-                known = weights > 0
+                known = letters > 0
+                for row in np.flatnonzero(~known):
+                    known[row] = any(map(str.isalpha, column[int(first + row)].as_py() or ""))
+                strange = known & ~total.any(axis=1)  # no landmark holds any n-gram of the text
+                total[strange, model.usual] = 1e-6
                 label[first:end] = np.where(known, total.argmax(axis=1), -1)
                 # Share of the winner after moving all scores above zero.
                 moved = total - total.min(axis=1, keepdims=True)
                 best[first:end] = np.where(known, moved.max(axis=1) / np.maximum(moved.sum(axis=1), 1e-9), 0.0)
+                best[first:end][strange] = 1 / len(model.labels)
                 if len(model.labels) == 1:
                     best[first:end] = np.where(known, 1.0, 0.0)
             names = np.array([*(model.labels if model else []), unknown], dtype=object)
@@ -154,7 +166,8 @@ def identify_languages(
     null: at most ``per_language`` pieces of PIECE characters per label. Whole
     texts are scored, piece by piece, from their text alone. Returns doc_id,
     lang_pred (one of the learned labels) and score (0 to 1, the winner's
-    share). Null texts and texts without a letter get ``unknown`` and 0, as do
+    share). Texts unlike all training texts get the label with the most training
+    pieces. Null texts and texts without a letter get ``unknown`` and 0, as do
     all texts if no labelled row exists. Repeated rows are scored each; an
     empty table gives an empty result; other columns are ignored.
     """

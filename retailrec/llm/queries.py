@@ -86,7 +86,8 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def credential_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials found in the documents, by place and checksum; the values stay in the texts."""
-    found = secret_scan.scan_secrets(_read(spark, sf_dir, "documents")).where("secret")
+    findings = _read(spark, sf_dir, "labelled_credentials")
+    found = secret_scan.scan_secrets(_read(spark, sf_dir, "documents"), findings).where("secret")
     return found.select(
         "doc_id", "place", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score"
     )

@@ -3,11 +3,14 @@
 Every long run of key-like characters is a candidate, and so is every value,
 however short, that is assigned to the name of a credential. The forest judges it by
 its length, its changes between kinds of characters, how much of it consists of
-dictionary words, whether it is part of a path, and by the words before it.
+dictionary words, whether it is part of a path, and by the words before it. It learns
+from findings that people have judged; how much each neighbouring word speaks for a
+credential comes from them too. The dictionary holds the frequent words of the corpus.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -24,8 +27,11 @@ SECRET_NAMES = r"(?i)token|secret|passw|pwd|api.?key|access.?key|private.?key|au
 NAME = rf"(?:{SECRET_NAMES})[\w.\-]*[\"'`\]]*"
 QUOTED = rf"{NAME}\s?[:=]+>?\s?([\"'`])(\S+?)\1"
 PLAIN = rf"{NAME}\s?[:=]+>?\s?([^\s\"'`:=>]\S*?)[\"'`,;.)\]}}]*$"
-# Words that appear in identifiers, paths and placeholders but not in random keys.
-DICTIONARY = (
+NEAR = 6  # words before a value that are weighed
+FREQUENT_WORDS = 500  # words of the corpus that count as frequent
+TELLING_WORDS = 256  # neighbouring words that have a weight
+# Words of identifiers, paths and placeholders, which are rare in running text.
+IDENTIFIER_WORDS = (
     "about", "account", "admin", "and", "build", "change", "class", "client", "config", "content", "create", "data",
     "default", "demo", "example", "file", "filter", "for", "from", "group", "handler", "home", "image", "index",
     "international", "key", "license", "list", "local", "manager", "message", "model", "name", "node", "number",
@@ -34,7 +40,7 @@ DICTIONARY = (
     "tion", "type", "update", "user", "value", "version", "with", "your",
 )
 FEATURES = (
-    "length", "changes", "digits", "capitals", "variety", "dictionary", "slashes", "in_path", "named", "assigned", "quoted",
+    "length", "changes", "digits", "capitals", "variety", "dictionary", "slashes", "in_path", "named", "assigned", "quoted", "neighbours",
 )
 
 
@@ -45,14 +51,15 @@ def _named(before: Column, word: Column) -> Column:
 
 def candidates(docs: DataFrame) -> DataFrame:
     """All candidates: doc_id, place (word number from 0), value, word (the
-    whole word around the value) and before (the two words before it)."""
+    whole word around the value), before (the two words before it) and near (the
+    NEAR words before it)."""
     text = F.coalesce("text", F.lit(""))
     words = docs.select(
         "doc_id", F.split(text, r"[\x20\x09-\x0D]+").alias("words"), text.rlike(SECRET_NAMES).alias("names")
     )
 
-    def before(i: Column) -> Column:
-        return F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1))
+    def before(i: Column, n: int = 2) -> Column:
+        return F.concat_ws(" ", *[F.get("words", i - back) for back in range(n, 0, -1)])
 
     def is_assigned(word: Column, i: Column) -> Column:
         near = word.rlike("[:=]") | F.get("words", i - 1).rlike("[:=]>?$")
@@ -73,6 +80,7 @@ def candidates(docs: DataFrame) -> DataFrame:
                     i.alias("place"),
                     F.get("words", i).alias("word"),
                     before(i).alias("before"),
+                    before(i, NEAR).alias("near"),
                 ),
             )
         ).alias("found"),
@@ -85,17 +93,78 @@ def candidates(docs: DataFrame) -> DataFrame:
         ),
     )
     values = found.where("found is not null").select("doc_id", "found.*", F.explode(values).alias("value"))
-    return values.select("doc_id", "place", "value", "word", "before")
+    return values.select("doc_id", "place", "value", "word", "before", "near")
+
+
+def located(findings: DataFrame) -> DataFrame:
+    """``findings`` (text, finding) with the columns of a candidate: value, word,
+    before and near, taken from the first place where the finding stands. Rows
+    without a finding, or whose text doesn't hold it, are left out."""
+    lead = F.substring("text", F.lit(1), F.expr("instr(text, finding)") - 1)
+    tail = F.expr("substring(text, instr(text, finding) + length(finding))")
+    words = F.split("lead", r"[\x20\x09-\x0D]+")
+    held = findings.where("length(finding) > 0 and instr(text, finding) > 0").withColumns({"lead": lead, "tail": tail})
+    cut = held.withColumn("words", words).withColumn("n", F.size("words"))
+
+    def last(n: int) -> Column:
+        return F.concat_ws(" ", *[F.get("words", F.col("n") - 1 - back) for back in range(n, 0, -1)])
+
+    word = F.concat(F.get("words", F.col("n") - 1), "finding", F.regexp_extract("tail", r"^[^\x20\x09-\x0D]*", 0))
+    added = {"value": F.col("finding"), "word": word, "before": last(2), "near": last(NEAR)}
+    return cut.withColumns(added).drop("lead", "tail", "words", "n")
+
+
+def frequent_words(docs: DataFrame, size: int = FREQUENT_WORDS) -> list[str]:
+    """The ``size`` words of up to twelve letters a-z that most texts hold. A
+    word counts if three texts or more hold it; several, not copies of one."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![\p{L}\p{N}])[a-z]{1,12}(?![\p{L}\p{N}])"), F.lit(0)))
+    held = docs.where("text is not null").select(F.xxhash64("text").alias("key"), F.explode(words).alias("word"))
+    counted = held.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    top = counted.where("n >= 3 and low != high").orderBy(F.desc("n"), "word").limit(size)
+    return [r["word"] for r in top.collect()]
+
+
+def _dictionary(frequent: list[str]) -> list[str]:
+    """IDENTIFIER_WORDS and the frequent words of at least four letters, long ones first."""
+    return sorted({*IDENTIFIER_WORDS, *(w for w in frequent if len(w) > 3)}, key=lambda w: (-len(w), w))
+
+
+def _neighbours() -> Column:
+    """The different words near a value, among them the name it is assigned to."""
+    lead = F.concat_ws(" ", "near", F.split_part("word", F.col("value"), F.lit(1)))
+    return F.array_distinct(F.regexp_extract_all(F.lower(lead), F.lit(r"[\p{L}_]+"), F.lit(0)))
+
+
+def neighbour_weights(labelled: DataFrame, size: int = TELLING_WORDS) -> dict[str, float]:
+    """How much a word near a value speaks for a credential: the logarithm of its
+    share among credentials over that among false alarms. Keeps the ``size`` words
+    that tell most; words near fewer than five findings have no weight."""
+    near = labelled.select("label", F.explode(F.array_append(_neighbours(), F.lit(""))).alias("near_word"))
+    counts = near.groupBy("near_word").agg(
+        F.count_if(F.col("label") == 1).alias("yes"), F.count_if(F.col("label") == 0).alias("no")
+    )
+    total = counts.where("near_word = ''").first()  # every finding has the empty word once
+    if total is None:
+        return {}
+    weight = F.log((F.col("yes") + 1) / (total["yes"] + 2)) - F.log((F.col("no") + 1) / (total["no"] + 2))
+    telling = counts.where("near_word != '' and yes + no >= 5").withColumn("weight", weight)
+    strength = F.abs("weight") * F.sqrt(F.col("yes") + F.col("no"))
+    return {r["near_word"]: r["weight"] for r in telling.orderBy(strength.desc(), "near_word").limit(size).collect()}
 
 
 def _share(value: Column, pattern: str) -> Column:
     return F.regexp_count(value, F.lit(pattern)) / F.length(value)
 
 
-def with_features(found: DataFrame) -> DataFrame:
+def with_features(found: DataFrame, dictionary: list[str], weights: dict[str, float]) -> DataFrame:
+    """``found`` with a column for each of FEATURES."""
     value, word, before = F.col("value"), F.col("word"), F.col("before")
-    left = F.length(F.regexp_replace(F.lower(value), "|".join(DICTIONARY), ""))
+    left = F.length(F.regexp_replace(F.lower(value), "|".join(dictionary), ""))
     lead = F.concat_ws(" ", before, F.split_part(word, value, F.lit(1)))
+    known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else None
+    said = F.lit(0.0) if known is None else F.aggregate(
+        _neighbours(), F.lit(0.0), lambda total, w: total + F.coalesce(F.try_element_at(known, w), F.lit(0.0))
+    )
     features = {
         "length": F.length(value),
         "changes": _share(value, "(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"),
@@ -108,6 +177,7 @@ def with_features(found: DataFrame) -> DataFrame:
         "named": lead.rlike(SECRET_NAMES),
         "assigned": lead.rlike(r"[=:]\W*$"),
         "quoted": lead.rlike(r"[\"'`]$"),
+        "neighbours": said,
     }
     return found.withColumns({name: column.cast("double") for name, column in features.items()})
 
@@ -134,42 +204,78 @@ def label_by_assignment(found: DataFrame) -> DataFrame:
     )
 
 
+def _sample(labelled: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` rows of each label, chosen by a hash of their content."""
+    order = [F.xxhash64("value", "near"), *FEATURES]
+    parts = [labelled.where(F.col("label") == x).select("label", *FEATURES).orderBy(*order).limit(rows) for x in (0.0, 1.0)]
+    return parts[0].unionByName(parts[1])
+
+
+def _fit(sample: DataFrame, trees: int) -> PipelineModel | float:
+    """The forest, or the only label there is (0 without any)."""
+    sample = stored(sample)
+    labels = [r["label"] for r in sample.select("label").distinct().collect()]
+    if len(labels) < 2:
+        return labels[0] if labels else 0.0
+    assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=8, minInstancesPerNode=3, seed=5)
+    return PipelineModel([assemble, forest.fit(assemble.transform(sample))])
+
+
+def _judged(found: DataFrame, forest: PipelineModel | float) -> DataFrame:
+    if isinstance(forest, float):
+        scored = found.withColumn("score", F.lit(forest))
+    else:
+        scored = forest.transform(found).withColumn("score", vector_to_array("probability").getItem(1))
+    return scored.withColumn("secret", F.col("score") >= 0.5)
+
+
+def _labelled(findings: DataFrame) -> DataFrame:
+    return located(findings.where("is_credential is not null")).withColumn("label", F.col("is_credential").cast("double"))
+
+
+def judge_findings(findings: DataFrame, labelled: DataFrame, sample_rows: int = 10_000, trees: int = 40) -> DataFrame:
+    """Findings of another scanner with ``score`` (0 to 1) and ``secret`` (score of
+    at least 0.5), to remove its false alarms.
+
+    Both tables have text and finding, ``labelled`` also is_credential; rows
+    where that is null teach nothing. At most ``sample_rows`` findings of each
+    label are used. Findings that are null, empty or not in their text are left
+    out; repeated rows are judged each. Other columns of ``findings`` stay, unless
+    they have the name of a feature or of a column made here.
+    """
+    known = stored(_labelled(labelled).select("label", "value", "word", "before", "near"))
+    dictionary, weights = _dictionary(frequent_words(labelled)), neighbour_weights(known)
+    forest = _fit(_sample(with_features(known, dictionary, weights), sample_rows), trees)
+    found = with_features(located(findings), dictionary, weights)
+    return _judged(found, forest).select(*findings.columns, "score", "secret")
+
+
 def scan_secrets(
-    docs: DataFrame, findings: DataFrame | None = None, sample_rows: int = 10_000, trees: int = 20
+    docs: DataFrame, findings: DataFrame | None = None, sample_rows: int = 10_000, trees: int = 40
 ) -> DataFrame:
     """All candidates with the forest's opinion: doc_id, place, value, score
     (0 to 1) and secret (score of at least 0.5).
 
-    ``findings`` are labelled candidates: value, word, before and label (1 for a
-    credential). Without them the candidates of ``docs`` are labelled by
-    ``label_by_assignment``. The forest learns from at most ``sample_rows``
-    findings of each label; all texts are scanned whole. If the findings have
-    one label only, that is the answer for all; if there are none, nothing is a
-    secret. Null and empty texts have no candidates; repeated rows are scanned
-    each; an empty table gives an empty result; other columns are ignored.
+    ``findings`` are labelled findings: text, finding and is_credential. They teach
+    the forest what the words near a value say. Where those words are unknown, it
+    goes by the candidates of ``docs``, labelled by ``label_by_assignment``; without
+    findings it learns from these alone. Of each kind at most ``sample_rows`` rows
+    of each label are used; all texts are scanned whole. If only one label occurs,
+    that is the answer for all; if there are none, nothing is a secret. Null and
+    empty texts have no candidates; repeated rows are scanned each; an empty table
+    gives an empty result; other columns are ignored.
     """
-    found = stored(with_features(candidates(docs)))
-    if findings is None:
-        labelled = label_by_assignment(found)
-    else:
-        labelled = with_features(findings.select("value", "word", "before", F.col("label").cast("double")))
-    order = F.xxhash64("value", "before")
-    sample = None
-    for label in (0.0, 1.0):
-        part = labelled.where(F.col("label") == label).select("label", *FEATURES, order.alias("key"))
-        part = part.orderBy("key", *FEATURES).limit(sample_rows)
-        sample = part if sample is None else sample.unionByName(part)
-    sample = stored(sample)
-    labels = [r["label"] for r in sample.select("label").distinct().collect()]
-    if len(labels) < 2:
-        scored = found.withColumn("score", F.lit(labels[0] if labels else 0.0))
-    else:
-        assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=5).fit(assemble.transform(sample))
-        scored = forest.transform(assemble.transform(found)).withColumn(
-            "score", vector_to_array("probability").getItem(1)
-        )
-    return scored.select("doc_id", "place", "value", "score", (F.col("score") >= 0.5).alias("secret"))
+    known = None if findings is None else stored(_labelled(findings).select("label", "value", "word", "before", "near"))
+    frequent = frequent_words(docs)
+    dictionary, weights = _dictionary(frequent), {} if known is None else neighbour_weights(known)
+    # Words that stand everywhere in these texts say nothing about the value behind them.
+    weights = {word: weight for word, weight in weights.items() if word not in frequent}
+    found = stored(with_features(candidates(docs), dictionary, weights))
+    sample = _sample(label_by_assignment(found), sample_rows)
+    if known is not None:
+        sample = sample.unionByName(_sample(with_features(known, dictionary, weights), sample_rows))
+    return _judged(found, _fit(sample, trees)).select("doc_id", "place", "value", "score", "secret")
 
 
 def redact(docs: DataFrame, found: DataFrame, key: Column | None = None, mark: str = "<secret>") -> DataFrame:

@@ -22,14 +22,12 @@ BOUND = 3.0  # width of the error bound, in standard deviations
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, vector) without null, zero and non-finite vectors, all of the
-    most frequent length; of lengths equally frequent the shorter one stays."""
+    """(vec_id, vector) without null, zero and non-finite vectors and rows without an id."""
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    good = vectors.where(F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).select(
+    some = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.exists("embedding", lambda x: x != 0)
+    return vectors.where(some & finite).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")
     )
-    sizes = good.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return good.where(F.size("vector") == (sizes["size"] if sizes else 0))
 
 
 def rotation(size: int, seed: int = 11) -> np.ndarray:
@@ -127,8 +125,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, sample:
     Both tables have vec_id and embedding. Returns query_id, rank (from 1),
     vec_id and score, the exact distance in double precision; ties go to the
     smaller vec_id. Rows with the query's own vec_id are no candidates. Null,
-    zero and non-finite vectors and vectors of another length take no part, nor
-    do rows without an id. Repeated rows count once. The codes are centred on the mean of at most
+    zero and non-finite vectors take no part, nor do rows without an id and vectors
+    of another length than most in ``vectors`` (of equally frequent ones, the shorter). Repeated rows count once. The codes are centred on the mean of at most
     ``sample`` vectors; every vector is indexed. Queries are worked through in
     blocks of BLOCK, each compared with all vectors in one pass whose tasks
     keep k rows per query, so no vector is shuffled for a search. An empty table gives an
@@ -136,21 +134,23 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, sample:
     """
     spark = vectors.sparkSession
     # A repeated row would take several of the k places that a task keeps.
-    good = stored(usable(vectors).where("vec_id is not null").distinct())
-    rows = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).agg(
-        F.max(F.size("vector")).alias("size"), F.count(F.lit(1)).alias("n")
-    ).first()
+    good = stored(usable(vectors).distinct())
+    rows = good.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "size").first()
     result = "query_id long, vec_id long, score double"
     found = spark.createDataFrame([], result)
-    if rows["n"]:
+    if rows:
         size = rows["size"]
-        picked = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample)
+        good = good.where(F.size("vector") == size)
+        # Only rows with small keys, about four times the sample, are sorted.
+        key = F.xxhash64("vec_id")
+        small = key <= min(int((4 * sample / rows["n"] - 0.5) * 2**64), 2**63 - 1)
+        picked = good.where(small).orderBy(key, "vec_id").limit(sample)
         means = picked.agg(*[F.avg(F.get("vector", F.lit(i))).alias(f"m{i}") for i in range(size)]).first()
         centre, turn = np.array(means, dtype=float), rotation(size)
         index = stored(
             good.mapInArrow(_index(centre, turn), "vec_id long, vector array<double>, code binary, norm double, match double")
         )
-        asked = stored(usable(queries).where("vec_id is not null").where(F.size("vector") == size).distinct())
+        asked = stored(usable(queries).where(F.size("vector") == size).distinct())
         blocks = -(-asked.count() // BLOCK)
         for block in range(blocks):
             part = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect()

@@ -115,11 +115,12 @@ def located(findings: DataFrame) -> DataFrame:
 
 
 def frequent_words(docs: DataFrame, size: int = FREQUENT_WORDS) -> list[str]:
-    """The ``size`` words of up to twelve letters a-z that most texts hold. A
-    word counts if three texts or more hold it; several, not copies of one."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![\p{L}\p{N}])[a-z]{1,12}(?![\p{L}\p{N}])"), F.lit(0)))
+    """The ``size`` words of up to twelve letters a-z that most texts hold
+    between blanks. A word counts if three texts or more hold it; several, not copies of one."""
+    words = F.array_distinct(F.split(F.lower("text"), " "))
     held = docs.where("text is not null").select(F.xxhash64("text").alias("key"), F.explode(words).alias("word"))
-    counted = held.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    plain = F.length("word").between(1, 12) & (F.translate("word", "abcdefghijklmnopqrstuvwxyz", "") == "")
+    counted = held.where(plain).groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
     top = counted.where("n >= 3 and low != high").orderBy(F.desc("n"), "word").limit(size)
     return [r["word"] for r in top.collect()]
 

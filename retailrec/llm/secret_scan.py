@@ -219,7 +219,7 @@ def _fit(sample: DataFrame, trees: int) -> PipelineModel | float:
     if len(labels) < 2:
         return labels[0] if labels else 0.0
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=8, minInstancesPerNode=3, seed=5)
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=5)
     return PipelineModel([assemble, forest.fit(assemble.transform(sample))])
 
 

@@ -8,7 +8,7 @@ none is counted twice.
 * :func:`start_order_ingest` -- append cleaned lines to a table partitioned by
   sale date, lines without SKU to a quarantine table (file sinks, exactly once).
 * :func:`start_country_relevance` -- decayed relevance per (country, title,
-  SKU), kept as a state table rewritten after every micro-batch; optionally
+  SKU), kept as a table to which a micro-batch adds the keys it touched; optionally
   the current top lists per country are published after every micro-batch.
 * :func:`start_daily_campaign_orders` -- order lines and units per (sale day,
   campaign); a late line rewrites only its own day.
@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from retailrec import config
 from retailrec.functions.time import age_days, ntz
@@ -33,6 +33,9 @@ from retailrec.operators import popularity as pop_ops
 from retailrec.operators.sales import CLEAN_COLUMNS, clean_sales, is_fulfilled
 from retailrec.plans.ingest import CLEAN_SALES
 from retailrec.sources.tables import WEB_ORDER_LINES
+from retailrec.streaming.keyed_table import read_newest, write_changes
+
+STATE_KEYS = ["shipping_country", "product_title", "variant_sku"]
 
 STATE_SCHEMA = T.StructType(
     [
@@ -63,7 +66,8 @@ def sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int | No
     return reader.parquet(source_dir)
 
 
-def _trigger(writer, available_now: bool):
+def triggered(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
+    """Run once over all that has arrived, or keep running."""
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
@@ -82,7 +86,7 @@ def start_order_ingest(
     cleaned = clean_sales(sales_stream(spark, source_dir, files_per_batch))
     good = cleaned.where(F.col("variant_sku").isNotNull())
     bad = cleaned.where(F.col("variant_sku").isNull())
-    q1 = _trigger(
+    q1 = triggered(
         good.writeStream.format("parquet")
         .partitionBy("sale_date")
         .option("path", table_dir)
@@ -90,7 +94,7 @@ def start_order_ingest(
         .outputMode("append"),
         available_now,
     ).start()
-    q2 = _trigger(
+    q2 = triggered(
         bad.writeStream.format("parquet")
         .option("path", quarantine_dir)
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
@@ -117,7 +121,7 @@ def _relevance_state(
         cond = cond & (F.col("hour") <= ntz(end))
     lines = stream.where(cond)
     grow = F.exp(F.lit(float(rate_per_day)) * -age_days(F.col("hour"), ntz(anchor)))
-    return lines.groupBy("shipping_country", "product_title", "variant_sku").agg(
+    return lines.groupBy(*STATE_KEYS).agg(
         F.sum(grow).alias("s"), F.max("hour").alias("last_hour")
     )
 
@@ -145,21 +149,21 @@ def start_country_relevance(
     available_now: bool = True,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Maintain the relevance state table; with ``top_dir`` also publish the
-    current top-k lists per country after every micro-batch."""
+    """Maintain the relevance state table, to which a micro-batch adds only the
+    keys it touched; with ``top_dir`` also publish the current top-k lists per
+    country after every micro-batch."""
     state = _relevance_state(sales_stream(spark, source_dir, files_per_batch), start, end, rate_per_day, anchor)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(state_dir)
+        write_changes(batch, state_dir, epoch_id, STATE_SCHEMA, STATE_KEYS)
         if top_dir:
-            saved = batch.sparkSession.read.schema(STATE_SCHEMA).parquet(state_dir)
-            rel = relevance_from_state(saved, rate_per_day, anchor)
+            rel = read_country_relevance(batch.sparkSession, state_dir, rate_per_day, anchor)
             pop_ops.top_skus_by_country(rel, k).write.mode("overwrite").parquet(top_dir)
 
-    writer = state.writeStream.outputMode("complete").foreachBatch(publish).option(
+    writer = state.writeStream.outputMode("update").foreachBatch(publish).option(
         "checkpointLocation", checkpoint_dir
     )
-    return _trigger(writer, available_now).start()
+    return triggered(writer, available_now).start()
 
 
 def read_country_relevance(
@@ -168,7 +172,7 @@ def read_country_relevance(
     rate_per_day: float = config.DECAY_PER_DAY,
     anchor: str = config.POPULARITY_START,
 ) -> DataFrame:
-    return relevance_from_state(spark.read.schema(STATE_SCHEMA).parquet(state_dir), rate_per_day, anchor)
+    return relevance_from_state(read_newest(spark, state_dir, STATE_SCHEMA, STATE_KEYS), rate_per_day, anchor)
 
 
 def start_daily_campaign_orders(
@@ -228,7 +232,7 @@ def start_daily_campaign_orders(
         )
 
     writer = daily.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
-    return _trigger(writer, available_now).start()
+    return triggered(writer, available_now).start()
 
 
 def read_daily_campaign_orders(spark: SparkSession, table_dir: str) -> DataFrame:

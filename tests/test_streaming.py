@@ -48,9 +48,10 @@ def test_ingest_is_exactly_once_across_restart(spark, sf0001, scratch):
 def test_country_relevance_and_top_lists_equal_batch(spark, sf0001, scratch):
     lines = _sliced(spark, sf0001)
     landing = os.path.join(scratch, "landing")
-    _land(spark, lines, landing, range(5))
     state, top, ckpt = (os.path.join(scratch, x) for x in ("state", "top", "ckpt"))
-    ss.await_all(ss.start_country_relevance(spark, landing, state, ckpt, top_dir=top))
+    for slices in ([0, 1], [2, 3, 4]):  # the second start resumes from the first
+        _land(spark, lines, landing, slices)
+        ss.await_all(ss.start_country_relevance(spark, landing, state, ckpt, top_dir=top))
     src = spark.read.parquet(os.path.join(sf0001, "web_order_lines.parquet"))
     batch = pop_ops.country_relevance(sales.decay_scores(sales.train_sales_window(src)))
     got = {tuple(r[:3]): r[3] for r in ss.read_country_relevance(spark, state).collect()}

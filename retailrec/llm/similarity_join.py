@@ -4,8 +4,8 @@ Every set is ordered from rare to frequent n-grams. Two sets that are similar
 enough share an n-gram in the first few places, the prefix, so documents only meet
 there. Three filters then rule pairs out without reading the texts: their lengths;
 how many prefix n-grams they share and where the last one stands, which bounds what
-can follow; and how many n-grams fall into each of eight hash groups. What is left is compared in full,
-once per pair.
+can follow; and in how many hash groups one set has an odd and the other an even
+number of n-grams. What is left is compared in full, once per pair.
 
 A family of copies would give pairs in the square of its size. So every document
 first meets one partner per n-gram, the one with the fewest rarer n-grams before
@@ -29,8 +29,12 @@ from retailrec.llm.words import Words, mix, row_hashes, spread, words_in
 
 SHINGLE = 3
 PERCENT = 90
-COUNTERS = 1 << 18  # counters of n-gram frequencies; they decide the order only
-GROUPS = 8  # hash groups of the last filter, one byte each
+RANGE_BITS = 22  # counters of n-gram frequencies that a task holds at once, as a power of two
+SLOT_BITS = 24  # size of the table of frequencies that all tasks get; it decides the order only
+FREQUENT = 8  # n-grams below this count are equally rare
+ENOUGH = 16  # occurrences of an n-gram that a slice of texts reports at most
+GROUPS = 128  # hash groups of the last filter, one bit each
+PARITIES = ["parity_low", "parity_high"]  # those bits
 
 
 def _shingles(words: Words, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,34 +47,74 @@ def _shingles(words: Words, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([rows[inside], short]), np.concatenate([hashes[inside], row_hashes(words)[short]])
 
 
-def _count(shingle: int):
+def _by_range(shingle: int, range_bits: int):
+    """Counter numbers of all shingles, packed by range. Of a shingle that fills
+    a slice of texts, ENOUGH are sent: more would not change its place."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for _, _, words in words_in(batch.column("text"), fold_case=True):
-                hashes = _shingles(words, shingle)[1]
-                total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        found = np.flatnonzero(total)
-        yield pa.record_batch({"counter": pa.array(found.astype(np.int32)), "n": pa.array(total[found])})
+                found = np.sort(_shingles(words, shingle)[1] >> np.uint64(64 - RANGE_BITS - range_bits))
+                new = np.ones(len(found), dtype=bool)
+                new[ENOUGH:] = found[ENOUGH:] != found[:-ENOUGH]
+                found = found[new]
+                ranges, cuts = np.unique(found >> np.uint64(RANGE_BITS), return_index=True)
+                numbers = (found & np.uint64((1 << RANGE_BITS) - 1)).astype(np.int32)
+                ends = (np.append(cuts, len(found)) * numbers.itemsize).astype(np.int32)
+                packed = pa.Array.from_buffers(pa.binary(), len(ranges), [None, pa.py_buffer(ends), pa.py_buffer(numbers)])
+                yield pa.record_batch({"range": pa.array(ranges.astype(np.int64)), "numbers": packed})
 
     return run
 
 
-def shingle_frequencies(texts: DataFrame, shingle: int = SHINGLE) -> np.ndarray:
-    """How often the shingles of each counter occur in all texts. COUNTERS
-    bounds what a task sends and what reaches the driver."""
-    found = texts.select("text").mapInArrow(_count(shingle), "counter int, n long")
-    counted = found.groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    totals = np.zeros(COUNTERS, dtype=np.int64)
-    totals[counted["counter"]] = counted["n"]
-    return totals
+def _levels(range_bits: int):
+    """Count the shingles of one range after the other: the powers of two that
+    the largest counter of each slot reaches."""
+
+    def packed(number: int, counts: np.ndarray) -> pa.RecordBatch:
+        most = counts.reshape(1 << (SLOT_BITS - range_bits), -1).max(axis=1)
+        levels = np.where(most < FREQUENT, 0, np.log2(np.maximum(most, 1))).astype(np.uint8)
+        return pa.record_batch({"range": pa.array([number]), "levels": pa.array([levels.tobytes()], pa.binary())})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, counts = None, None
+        for batch in batches:
+            for number, numbers in zip(batch.column("range").to_pylist(), batch.column("numbers")):
+                if number != current:
+                    if current is not None:
+                        yield packed(current, counts)
+                    current, counts = number, np.zeros(1 << RANGE_BITS, dtype=np.int32)
+                np.add.at(counts, np.frombuffer(numbers.as_buffer(), dtype=np.int32), 1)
+        if current is not None:
+            yield packed(current, counts)
+
+    return run
+
+
+def shingle_levels(texts: DataFrame, shingle: int = SHINGLE) -> np.ndarray:
+    """How frequent the shingles of each slot are in all texts, as powers of two.
+
+    There are about as many counters as shingles, spread over tasks by ranges of
+    hashes, so a passage that few texts share stands out in a large corpus too.
+    What reaches the driver is one byte per slot, whatever the corpus."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    range_bits = max((size // 4).bit_length(), SLOT_BITS) - RANGE_BITS
+    found = texts.select("text").mapInArrow(_by_range(shingle, range_bits), "range long, numbers binary")
+    counted = (
+        found.repartition("range").sortWithinPartitions("range").mapInArrow(_levels(range_bits), "range long, levels binary")
+    )
+    width = 1 << (SLOT_BITS - range_bits)
+    levels = np.zeros(1 << SLOT_BITS, dtype=np.uint8)
+    for row in counted.collect():
+        levels[row["range"] * width : (row["range"] + 1) * width] = np.frombuffer(row["levels"], dtype=np.uint8)
+    return levels
 
 
-def _sets(words: Words, shingle: int, ranks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sets(words: Words, shingle: int, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of all rows, rare ones first: (hashes, rows, cuts
-    between the rows). Without ``ranks`` they are ordered by hash alone."""
+    between the rows). Without ``levels`` they are ordered by hash alone."""
     rows, hashes = _shingles(words, shingle)
-    keys = [hashes, rows] if ranks is None else [hashes, ranks[(hashes % np.uint64(COUNTERS)).astype(np.int64)], rows]
+    keys = [hashes, rows] if levels is None else [hashes, levels[hashes >> np.uint64(64 - SLOT_BITS)], rows]
     order = np.lexsort(keys)
     rows, hashes = rows[order], hashes[order]
     new = np.ones(len(rows), dtype=bool)
@@ -85,17 +129,18 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 def _prefixes(shingle: int, percent: int, frequencies):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = frequencies.value
+        levels = frequencies.value
         for batch in batches:
             for first, end, words in words_in(batch.column("text"), fold_case=True):
-                hashes, rows, cuts = _sets(words, shingle, ranks)
+                hashes, rows, cuts = _sets(words, shingle, levels)
                 size = np.diff(cuts)
                 prefix = np.where(size > 0, size - -(-size * percent // 100) + 1, 0)
                 place = np.arange(len(rows)) - cuts[rows]
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)])
                 content = mix(sums[cuts[1:]] - sums[cuts[:-1]], size.astype(np.uint64))
-                group = (hashes >> np.uint64(61)).astype(np.int64)
-                tallies = np.bincount(rows * GROUPS + group, minlength=len(size) * GROUPS).astype(np.uint8)
+                group = (hashes & np.uint64(GROUPS - 1)).astype(np.int64)
+                odd = np.bincount(rows * GROUPS + group, minlength=len(size) * GROUPS).astype(np.uint8) & 1
+                parity = np.packbits(odd).view(np.int64).reshape(len(size), 2)
                 part = slice(first, end)
                 yield pa.record_batch(
                     {
@@ -103,7 +148,7 @@ def _prefixes(shingle: int, percent: int, frequencies):
                         "text_key": batch.column("text_key")[part],
                         "content": pa.array(_signed(content), mask=size == 0),
                         "size": pa.array(size),
-                        "tallies": pa.array(tallies.view(np.int64)),
+                        **{name: pa.array(np.ascontiguousarray(parity[:, i])) for i, name in enumerate(PARITIES)},
                         "prefix": pa.ListArray.from_arrays(
                             pa.array(np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32)),
                             pa.array(_signed(hashes[place < prefix[rows]])),
@@ -135,12 +180,8 @@ def _possible(percent: int) -> Column:
     """Whether the sizes and the hash groups of two sets allow the similarity."""
     size, other = F.col("size"), F.col("other_size")
     lengths = 100 * F.least(size, other) >= percent * F.greatest(size, other)
-    apart = None
-    for group in range(GROUPS):
-        # Tallies are kept modulo 256, so the difference is taken around the circle.
-        one, two = (F.shiftright(c, 8 * group).bitwiseAND(F.lit(255)) for c in ("tallies", "other_tallies"))
-        gap = F.least(F.abs(one - two), 256 - F.abs(one - two))
-        apart = gap if apart is None else apart + gap
+    # An n-gram that only one of the sets has changes the parity of its group.
+    apart = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in PARITIES)
     return lengths & ((100 + percent) * apart <= (100 - percent) * (size + other))
 
 
@@ -185,13 +226,17 @@ def _still_apart(shared: DataFrame, components: DataFrame, percent: int) -> Data
     placed = stored(
         placed.join(centre, F.col("other") == F.col("centre"), "left")
         .withColumn("outside", F.col("component") != F.coalesce("main", "other"))
-        .select("shingle", "content", "size", "tallies", "place", "component", "outside")
+        .select("shingle", "content", "size", *PARITIES, "place", "component", "outside")
     )
+    # Wherever a shared n-gram stands, no more can be shared than what fits before and from there on.
+    before = F.least("place", "other_place")
+    rest = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
     met = (
         placed.where("outside")
-        .join(_as_other(placed, "size", "tallies", "place", "component", "outside"), "shingle")
+        .join(_as_other(placed, "size", *PARITIES, "place", "component", "outside"), "shingle")
         .where("component != other_component and (content > other or not other_outside)")
         .where(_possible(percent))
+        .where((100 + percent) * (before + rest) >= percent * (F.col("size") + F.col("other_size")))
     )
     behind = F.least(F.min(F.col("size") - F.col("place")), F.min(F.col("other_size") - F.col("other_place"))) - 1
     return (
@@ -224,11 +269,11 @@ def similar_components(docs: DataFrame, percent: int = PERCENT, shingle: int = S
     ignored, and an empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, shingle))
+    frequencies = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, shingle))
     signed = stored(
         docs.mapInArrow(
             _prefixes(shingle, percent, frequencies),
-            "doc_id long, text_key long, content long, size long, tallies long, prefix array<long>",
+            "doc_id long, text_key long, content long, size long, parity_low long, parity_high long, prefix array<long>",
         )
     )
     sets = stored(signed.where("content is not null").dropDuplicates(["content"]))
@@ -236,13 +281,13 @@ def similar_components(docs: DataFrame, percent: int = PERCENT, shingle: int = S
     entries = sets.select("content", F.posexplode("prefix").alias("place", "shingle"))
     repeated = entries.groupBy("shingle").agg(F.min("content").alias("low"), F.max("content").alias("high"))
     entries = entries.join(repeated.where("low != high").select("shingle"), "shingle")
-    entries = stored(entries.join(sets.select("content", "size", "tallies"), "content"))
+    entries = stored(entries.join(sets.select("content", "size", *PARITIES), "content"))
     centres = (
         entries.groupBy("shingle")
-        .agg(F.min(F.struct("place", "content", "size", "tallies")).alias("first"))
+        .agg(F.min(F.struct("place", "content", "size", *PARITIES)).alias("first"))
         .select("shingle", "first.*")
     )
-    shared = stored(entries.join(_as_other(centres, "size", "tallies", "place"), "shingle"))
+    shared = stored(entries.join(_as_other(centres, "size", *PARITIES, "place"), "shingle"))
     best = (
         _with_centres(shared, percent)
         .groupBy("a")

@@ -13,11 +13,11 @@ the order Spark happens to add things up in, and equal scores tie exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailrec import config
-from retailrec.functions.ranking import rank_within, with_positions
+from retailrec.functions.ranking import rank_within
 from retailrec.functions.text import starts_with
 from retailrec.operators.similar_products import most_similar_products
 
@@ -119,50 +119,49 @@ def cosine_topk(
     n_candidates: int = config.N_CANDIDATES,
     candidates: DataFrame | None = None,
     digits: int = RANK_DIGITS,
+    history: DataFrame | None = None,
+    k: int | None = None,
+    marked: DataFrame | None = None,
 ) -> DataFrame:
     """Per customer, the ``n_candidates`` products most similar to the profile.
 
     Ranking: similarity descending, then sku, then handle. Products that share no
-    tag with the profile have similarity 0 and fill up short lists.
-
-    By default every profile meets the whole catalogue in blocks, see
+    tag with the profile have similarity 0 and fill up short lists. Similarities are
+    compared after rounding to ``digits`` places. Every profile meets the whole
+    catalogue in blocks, see
     :func:`~retailrec.operators.similar_products.most_similar_products`.
-    ``candidates`` (customer, handle, sku) restricts the products scored per
-    customer (see the approximate variant). They are then scored exactly over all
-    of the customer's tags, together with the first ``n_candidates`` products of
-    the catalogue with weight 0. Similarities are compared after rounding to
-    ``digits`` places.
+
+    ``candidates`` (customer, tag) makes products that carry one of these tags go
+    before all others (see the approximate variant). ``k`` leaves only those of the
+    candidates that lists of k products not in ``history`` can need, see
+    :func:`shortlists`.
     """
     prof = profiles.join(users.select("customer_email").distinct(), "customer_email", "left_semi")
-    counts = profile_counts(prof)
-    if candidates is None:
-        return most_similar_products(counts, products, pairs, n_candidates, digits)
-
-    head_order = [F.col("sku").asc(), F.col("handle").asc()]
-    head = products.select("handle", "sku").orderBy(*head_order).limit(n_candidates)
-    head = head.withColumn("_pos", F.row_number().over(Window.orderBy(*head_order)))
-    n_head = head.agg(F.count(F.lit(1))).scalar()
-    customers = counts.select("customer_email").distinct()
-    slots = with_positions(customers, F.least(F.lit(n_candidates), n_head), "_pos")
-    # `head` has at most n_candidates rows.
-    fillers = slots.join(F.broadcast(head), "_pos").select("customer_email", "handle", "sku")
-    scored_pairs = candidates.select("customer_email", "handle", "sku").unionByName(fillers).distinct()
-    matches = scored_pairs.join(pairs.select("handle", "tag"), "handle").join(counts, ["customer_email", "tag"]).select(
-        "customer_email", "handle", "sku", "c"
+    return most_similar_products(
+        profile_counts(prof), products, pairs, n_candidates, digits, candidates, history, k, marked
     )
-    zero = scored_pairs.withColumn("c", F.lit(0).cast("long"))
-    dots = matches.unionByName(zero).groupBy("customer_email", "handle", "sku").agg(F.sum("c").alias("_s"))
-    norms = counts.groupBy("customer_email").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("_unorm"))
-    sizes = pairs.groupBy("handle").agg(F.count(F.lit(1)).alias("_k"))
-    sim = F.when(
-        F.col("_s") > 0, F.col("_s") / F.col("_unorm") / F.sqrt(F.col("_k").cast("double"))
-    ).otherwise(F.lit(0.0))
-    scored = dots.join(norms, "customer_email").join(sizes, "handle", "left").select(
-        "customer_email", "handle", "sku", sim.alias("similarity")
+
+
+def shortlists(
+    profiles: DataFrame,
+    users: DataFrame,
+    products: DataFrame,
+    pairs: DataFrame,
+    history: DataFrame,
+    campaigns: DataFrame | None = None,
+    n_candidates: int = config.N_CANDIDATES,
+    k: int = config.TOP_K,
+    prefix: str = config.CAMPAIGN_PREFIX,
+    digits: int = RANK_DIGITS,
+) -> DataFrame:
+    """The rows of :func:`cosine_topk` that the recommendations need, with their
+    ranks: of each customer's ``n_candidates`` products the first k unbought ones
+    and, with ``campaigns``, the first k unbought ones of campaigns that start with
+    ``prefix``. The full lists, hundreds of rows per customer, are never stored."""
+    marked = None if campaigns is None else campaigns.where(starts_with("campaign", prefix)).select("handle")
+    return cosine_topk(
+        profiles, users, products, pairs, n_candidates, digits=digits, history=history, k=k, marked=marked
     )
-    order = [F.round("similarity", digits).desc(), F.col("sku").asc(), F.col("handle").asc()]
-    ranked = rank_within(scored, ["customer_email"], order, n_candidates)
-    return ranked.select("customer_email", F.col("rank").cast("int").alias("rank"), "handle", "sku", "similarity")
 
 
 def unbought(candidates: DataFrame, history: DataFrame) -> DataFrame:

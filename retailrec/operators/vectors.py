@@ -82,13 +82,13 @@ def dense_vector_topk(
 
 
 def approx_candidates(counts: DataFrame, pairs: DataFrame, tags_per_customer: int = 8) -> DataFrame:
-    """Approximate candidate (customer, handle, sku) pairs for the content
-    recommender: products carrying one of the customer's ``tags_per_customer``
-    heaviest tags (ties by tag name). This bounds the fan-out of the tag join
-    per customer; products sharing only light tags are missed, which costs
-    recall only where similarities are low. Candidates are then scored exactly.
+    """(customer_email, tag): each customer's ``tags_per_customer`` heaviest tags
+    (ties by tag name) that a product of ``pairs`` carries. Products with one of them
+    are the approximate candidates of the content recommender; products sharing only
+    light tags are missed, which costs recall only where similarities are low.
+    Candidates are then scored exactly.
     """
     heavy = rank_within(
         counts, ["customer_email"], [F.col("c").desc(), F.col("tag").asc()], tags_per_customer, "_r"
     ).select("customer_email", "tag")
-    return heavy.join(pairs.select("handle", "sku", "tag"), "tag").select("customer_email", "handle", "sku").distinct()
+    return heavy.join(pairs.select("tag").distinct(), "tag", "left_semi").select("customer_email", "tag")

@@ -62,6 +62,19 @@ class ContentInputs:
         prof = profiles if profiles is not None else self.profiles()
         return content.cosine_topk(prof, self.shared, self.products, self.pairs, n)
 
+    def shortlists(
+        self,
+        profiles: DataFrame | None = None,
+        n: int = config.N_CANDIDATES,
+        k: int = config.TOP_K,
+        prefix: str = config.CAMPAIGN_PREFIX,
+    ) -> DataFrame:
+        """Those of the candidates that lists of k products can need."""
+        prof = profiles if profiles is not None else self.profiles()
+        return content.shortlists(
+            prof, self.shared, self.products, self.pairs, self.history, self.campaigns, n, k, prefix
+        )
+
     def known_lines(self) -> DataFrame:
         return content.holdout_known_lines(self.holdout, self.history, self.products)
 
@@ -147,7 +160,7 @@ def content_eval(spark: SparkSession, data_dir: str, k: int = config.TOP_K) -> D
     """Content lists scored per customer, overall and for campaign 2411."""
     ci = ContentInputs.build(spark, data_dir)
     # Both lists are cut from the same candidates, which are scored once.
-    cands = ci.candidates().checkpoint(eager=True)
+    cands = ci.shortlists(k=k).checkpoint(eager=True)
     recs = content.content_recommendations(cands, ci.history, ci.products, k)
     camp = content.content_campaign_recommendations(cands, ci.history, ci.campaigns, k)
     return score_content(ci.known_lines(), recs, camp, k)

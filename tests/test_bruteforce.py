@@ -9,7 +9,7 @@ import numpy as np
 
 from retailrec.functions.ids import dense_index
 from retailrec.operators import collaborative as cf
-from retailrec.operators import content
+from retailrec.operators import content, similar_products
 
 
 def _brute_resolve(ranked, pop, bought, k):
@@ -117,6 +117,41 @@ def test_cosine_topk_matches_brute_force(spark):
             assert math.isclose(got[u][rank][1], sim, rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_short_lists_hold_what_recommendations_need(spark, monkeypatch):
+    monkeypatch.setattr(similar_products, "PROFILES", 5)
+    monkeypatch.setattr(similar_products, "TAGS", 4)
+    rnd = random.Random(5)
+    tag_names = [f"T{i}" for i in range(6)]
+    products = [(f"h{i:02d}", 100 + i // 2, f"title {i}") for i in range(40)]  # two handles share each SKU
+    prod_df = spark.createDataFrame(products, "handle string, sku long, title string")
+    pairs = spark.createDataFrame(
+        [(h, s, t) for h, s, _ in products for t in rnd.sample(tag_names, rnd.randint(0, 3))],
+        "handle string, sku long, tag string",
+    )
+    campaigns = spark.createDataFrame(
+        [(h, rnd.choice(["2411", "2411_x", "2505", None])) for h, _, _ in products], "handle string, campaign string"
+    )
+    users = [f"u{i}" for i in range(17)]
+    history = spark.createDataFrame(
+        [(u, s) for u in users[1:] for s in rnd.sample(range(100, 120), rnd.randint(1, 12))],
+        "customer_email string, variant_sku long",
+    )
+    profiles = spark.createDataFrame(
+        [(u, t, rnd.randint(1, 4) / 4, 4) for u in users for t in rnd.sample(tag_names, rnd.randint(1, 4))],
+        "customer_email string, tag string, weight double, n_products long",
+    )
+    n, k = 15, 3
+    full = content.cosine_topk(profiles, profiles, prod_df, pairs, n)
+    short = content.shortlists(profiles, profiles, prod_df, pairs, history, campaigns, n, k)
+    assert short.groupBy("customer_email").count().agg({"count": "max"}).first()[0] <= 2 * k < n
+    for lists in (
+        lambda found: content.content_recommendations(found, history, prod_df, k),
+        lambda found: content.content_campaign_recommendations(found, history, campaigns, k),
+    ):
+        want = sorted(map(tuple, lists(full).collect()))
+        assert want and sorted(map(tuple, lists(short).collect())) == want
+
+
 def test_dense_index_is_gapless_binary_order(spark):
     values = [f"v{i:04d}" for i in range(500)] + ["Z", "a", "é", None]
     df = spark.createDataFrame([(v,) for v in values * 2], "value string").repartition(5)

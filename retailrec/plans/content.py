@@ -122,7 +122,7 @@ def approx_cosine_topk_products(
 def content_recommendations(spark: SparkSession, data_dir: str, k: int = config.TOP_K) -> DataFrame:
     """Nine most similar unbought products per known customer."""
     ci = ContentInputs.build(spark, data_dir)
-    return content.content_recommendations(ci.candidates(), ci.history, ci.products, k)
+    return content.content_recommendations(ci.shortlists(k=k), ci.history, ci.products, k)
 
 
 def content_campaign_recommendations(

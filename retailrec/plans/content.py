@@ -130,7 +130,9 @@ def content_campaign_recommendations(
 ) -> DataFrame:
     """Up to nine unbought campaign products among each customer's candidates."""
     ci = ContentInputs.build(spark, data_dir)
-    return content.content_campaign_recommendations(ci.candidates(), ci.history, ci.campaigns, k, prefix)
+    return content.content_campaign_recommendations(
+        ci.shortlists(k=k, prefix=prefix), ci.history, ci.campaigns, k, prefix
+    )
 
 
 def score_content(known: DataFrame, recs: DataFrame, campaign_recs: DataFrame, k: int = config.TOP_K) -> DataFrame:

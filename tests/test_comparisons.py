@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailrec import config
+from retailrec.operators import collaborative as cf
 from retailrec.plans import catalog, content, ingest, popularity, report
 from retailrec.plans.inputs import Inputs
 
@@ -75,3 +76,21 @@ def test_options_and_prepared_tables(spark, sf0001, scratch):
     ingest.sales_report_ingest(spark, sf0001, f"{scratch}/sales_clean")
     catalog.catalog_consolidation(spark, sf0001, output_dir=f"{scratch}/catalog")
     assert metrics("prepared", prepared=scratch) == plain
+
+
+def test_status_filter_scores_the_same_trained_lists(spark, sf0001, scratch, monkeypatch):
+    fits = []
+    fit = cf.fit_als
+    monkeypatch.setattr(cf, "fit_als", lambda *args, **kwargs: fits.append(1) or fit(*args, **kwargs))
+    found = report.evaluation_options_report(spark, sf0001, f"{scratch}/Options").collect()
+    assert len(fits) == 4  # two kinds of groups, with and without shared SKUs
+    filtered = Inputs(spark, sf0001, options=config.Options(holdout_status_filter=True))
+    alone = content.content_recommender(spark, sf0001, output_dir=f"{scratch}/alone", inputs=filtered).collect()
+    got = {
+        (r["scope"], r["metric"]): (r["population"], round(r["value"], 9))
+        for r in found
+        if r["model"] == "content" and r["holdout_status_filter"] and not r["dedupe_sku"]
+    }
+    assert got == {
+        (r["scope"], name): (r["n_users"], round(r[f"{name}_at_k"], 9)) for r in alone for name in ("precision", "recall")
+    }

@@ -68,11 +68,13 @@ def country_scores(inputs: Inputs, settings: list[tuple[float, int]], k: int = c
 
 def collaborative_scores(inputs: Inputs, alphas: list[float], k: int = config.TOP_K) -> DataFrame:
     """Mean precision and recall of the factorisation's SKU lists per ``alpha``,
-    the weight of a purchase in the model's confidence. The sales are prepared once."""
+    the weight of a purchase in the model's confidence. The sales, the purchases per
+    item group and the ids are prepared once."""
     ci = collaborative.CollabInputs.build(inputs.spark, inputs.data_dir, inputs=inputs)
-    found = None
+    found = scope = None
     for alpha in alphas:
-        lists = collaborative.sku_lists(ci, collaborative.train_scope(ci, "ftag_id", alpha), "ftag_id", config.N_GROUPS, k)
+        scope = collaborative.train_scope(ci, "ftag_id", alpha, scope)
+        lists = collaborative.sku_lists(ci, scope, "ftag_id", config.N_GROUPS, k)
         means = evaluation.summarize(collaborative.score_scope(ci, lists, k), [], "n_evaluated")
         part = means.select(
             F.lit("collaborative").alias("model"), F.lit(None).cast("double").alias("decay"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from retailrec import config
 from retailrec.operators import collaborative as cf
-from retailrec.plans import catalog, content, ingest, popularity, report
+from retailrec.plans import catalog, content, ingest, popularity, report, tuning
 from retailrec.plans.inputs import Inputs
 
 K = config.TOP_K
@@ -94,3 +94,12 @@ def test_status_filter_scores_the_same_trained_lists(spark, sf0001, scratch, mon
     assert got == {
         (r["scope"], name): (r["n_users"], round(r[f"{name}_at_k"], 9)) for r in alone for name in ("precision", "recall")
     }
+
+
+def test_tuning_prepares_interactions_once(spark, sf0001, monkeypatch):
+    made = []
+    ids = cf.dense_user_item_ids
+    monkeypatch.setattr(cf, "dense_user_item_ids", lambda rows: made.append(1) or ids(rows))
+    scores = tuning.collaborative_scores(Inputs(spark, sf0001), [1.0, 10.0]).collect()
+    assert sorted(r["alpha"] for r in scores) == [1.0, 10.0]
+    assert len(made) == 1

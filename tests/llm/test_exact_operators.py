@@ -123,6 +123,21 @@ def test_edited_copies_meet_their_original(spark):
     assert {(r["class_id"], r["class_size"]) for r in found.collect()} == {(0, 301)}
 
 
+def test_pairs_in_a_crowd_of_less_similar_texts_meet(spark):
+    # Invented text with five edits per copy. Two copies share one edit and have similarity 0.82; all others stay below 0.8.
+    texts = []
+    for shared in range(13):
+        for line in range(12):
+            copy = [f"w{i}" for i in range(400)]
+            copy[5 * shared + 4] = f"edit{shared}of{line // 2}"
+            for k in range(1, 5):
+                copy[5 * (13 * k + (shared + line * k) % 13) + 4] = f"edit{shared}x{line}x{k}"
+            texts.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(docs)
+    assert {(r["doc_id"], r["class_id"]) for r in found.collect()} == {(i, i - i % 2) for i in range(156)}
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7), (None, 3), (1, 0)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

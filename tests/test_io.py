@@ -62,6 +62,15 @@ def test_sales_ingest_rerun_writes_each_row_once(spark, sf001, scratch):
     assert len(days) > 1
 
 
+def test_combined_sales_are_stored_compressed(spark, scratch):
+    # Made up for the test.
+    lines = ["order_name,hour,product_title,ordered_item_quantity", '#1,2025-01-01T10:00:00.000000,"a;b",2.0']
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{scratch}/sales_2025.csv")
+    found = ingest.sales_files_combine(spark, scratch, f"{scratch}/combined")
+    assert [(r["order_name"], r["product_title"], r["ordered_item_quantity"]) for r in found.collect()] == [("#1", "a;b", 2.0)]
+    assert all(name.endswith(".csv.gz") for name in found.inputFiles())
+
+
 def test_semicolon_csv_round_trip_keeps_odd_text(spark, scratch):
     import datetime as dt
 

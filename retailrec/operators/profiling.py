@@ -78,9 +78,12 @@ def column_quality(df: DataFrame) -> DataFrame:
 
 def duplicate_row_count(df: DataFrame, table_name: str) -> DataFrame:
     """Rows minus distinct rows over all columns (null equals null), for the
-    whole table. Identical rows are counted per group with partial
-    aggregation, so a row repeated a million times is combined map-side."""
-    groups = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    whole table. Rows are grouped by the SHA-256 of all their values, so a task
+    holds and sends 32 bytes per distinct row, however wide the table is."""
+    texts = [_value_text(df, c) for c in df.columns]
+    # The length before each value keeps its end apart from the next one's start.
+    marked = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    groups = df.groupBy(F.unhex(F.sha2(F.concat(*marked), 256)).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
         (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("n_duplicates"),

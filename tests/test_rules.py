@@ -164,6 +164,14 @@ def test_duplicates_null_equals_null(spark):
     assert (r["n_rows"], r["n_duplicates"]) == (3, 1)
 
 
+def test_duplicate_rows_travel_as_short_keys_and_keep_values_apart(spark):
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a-", "", 0.0), ("a", "-", 0.0), ("a", "-", -0.0), ("1:a", "b", None), ("1", "a1:b", None)]
+    found = profiling.duplicate_row_count(spark.createDataFrame(rows, "x string, y string, z double"), "t")
+    assert (found.first()["n_rows"], found.first()["n_duplicates"]) == (7, 1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and "hashpartitioning(x" not in plan
+
+
 def test_histogram_edges(spark):
     counts = {"t1": 1, "t5a": 5, "t5b": 5, "t9": 9}
     pairs = spark.createDataFrame(

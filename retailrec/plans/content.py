@@ -58,8 +58,14 @@ class ContentInputs:
     def profiles(self) -> DataFrame:
         return content.user_tag_profiles(self.history, self.products, self.pairs)
 
+    def shared_profiles(self) -> DataFrame:
+        """The profiles of the shared customers, who alone get lists; purchases of
+        all others are left out before anything is joined or counted."""
+        history = self.history.join(self.shared.select("customer_email"), "customer_email", "left_semi")
+        return content.user_tag_profiles(history, self.products, self.pairs)
+
     def candidates(self, profiles: DataFrame | None = None, n: int = config.N_CANDIDATES) -> DataFrame:
-        prof = profiles if profiles is not None else self.profiles()
+        prof = profiles if profiles is not None else self.shared_profiles()
         return content.cosine_topk(prof, self.shared, self.products, self.pairs, n)
 
     def shortlists(
@@ -70,7 +76,7 @@ class ContentInputs:
         prefix: str = config.CAMPAIGN_PREFIX,
     ) -> DataFrame:
         """Those of the candidates that lists of k products can need."""
-        prof = profiles if profiles is not None else self.profiles()
+        prof = profiles if profiles is not None else self.shared_profiles()
         return content.shortlists(
             prof, self.shared, self.products, self.pairs, self.history, self.campaigns, n, k, prefix
         )
@@ -113,8 +119,8 @@ def approx_cosine_topk_products(
     """Approximate top-n similar products: candidates from each customer's
     heaviest tags only, each scored exactly."""
     ci = ContentInputs.build(spark, data_dir)
-    prof = ci.profiles()
-    users = prof.join(ci.shared.select("customer_email"), "customer_email", "left_semi")
+    # Read twice: for the heaviest tags and for the search.
+    users = ci.shared_profiles().checkpoint(eager=True)
     cands = vectors.approx_candidates(content.profile_counts(users), ci.pairs, tags_per_customer)
     return content.cosine_topk(users, ci.shared, ci.products, ci.pairs, n, candidates=cands)
 

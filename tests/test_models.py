@@ -120,3 +120,11 @@ def test_dense_vectors_of_another_length_have_no_similarity(spark, monkeypatch):
     assert [(r["query_id"], r["vec_id"], r["similarity"]) for r in found] == [
         (0, 0, 1.0), (0, 1, 1.0), (0, 6, 1.0), (0, 2, 0.0), (5, 5, 1.0), (5, 0, 0.0), (5, 1, 0.0), (5, 2, 0.0)
     ]
+
+
+def test_profiles_for_lists_leave_out_other_customers(spark, sf001):
+    ci = ContentInputs.build(spark, sf001)
+    shared = {r[0] for r in ci.shared.select("customer_email").collect()}
+    want = {tuple(r) for r in ci.profiles().collect() if r["customer_email"] in shared}
+    got = ci.shared_profiles().collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want

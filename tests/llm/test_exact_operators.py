@@ -138,6 +138,23 @@ def test_pairs_in_a_crowd_of_less_similar_texts_meet(spark):
     assert {(r["doc_id"], r["class_id"]) for r in found.collect()} == {(i, i - i % 2) for i in range(156)}
 
 
+def test_a_crowd_of_edited_copies_is_compared_with_its_original_only(spark, monkeypatch):
+    # Invented text: every copy has its own edits, and only the original is similar enough to it.
+    texts = [[f"w{i}" for i in range(400)]]
+    for i in range(300):
+        copy = list(texts[0])
+        for k in range(7):
+            copy[k * 57 + 5 + (i * (k + 1)) % 47] = f"edit{i}x{k}"
+        texts.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    compared = []
+    compare = near_duplicates.alike_pairs
+    monkeypatch.setattr(near_duplicates, "alike_pairs", lambda pairs, *a: compared.append(pairs.count()) or compare(pairs, *a))
+    found = near_duplicates.near_duplicate_classes(docs)
+    assert found.select("class_id", "class_size").distinct().collect() == [(0, 301)]
+    assert sum(compared) <= 330
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7), (None, 3), (1, 0)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
